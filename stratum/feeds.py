@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,11 +50,11 @@ class Feed:
     def table(self) -> str:
         return f"raw_{self.name}"
 
-    @property
+    @cached_property
     def typed_columns(self) -> list[str]:
         return list(self.rules().keys())
 
-    @property
+    @cached_property
     def tracked(self) -> list[str]:
         """Columns a merge compares and updates: everything but keys and frozen columns."""
         return [c for c in self.typed_columns if c not in self.keys and c not in self.frozen]

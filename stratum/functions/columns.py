@@ -160,8 +160,9 @@ def day_name(c: Column) -> Column:
 
 
 def days_since(c: Column, as_of) -> Column:
-    """Calendar days from ``c``'s date to ``as_of``."""
-    return F.datediff(F.lit(as_of).cast("date"), c.cast("date")).cast("long")
+    """Calendar days from ``c``'s date to ``as_of`` (a date text or a date column)."""
+    ref = F.lit(as_of).cast("date") if isinstance(as_of, str) else as_of.cast("date")
+    return F.datediff(ref, c.cast("date")).cast("long")
 
 
 # Upper bounds in days for each recency segment, in order; anything later or unknown is ``churned``.

@@ -34,19 +34,25 @@ DEC = "decimal(38,6)"
 INT_DEC = "decimal(38,0)"
 
 
-def run_time_column(run_time: str) -> Column:
-    """The run's clock as a zone-free timestamp literal."""
-    return F.lit(run_time).cast("timestamp_ntz")
+def run_time_column(run_time) -> Column:
+    """The run's clock as a zone-free timestamp: a literal text time or a timestamp column."""
+    if isinstance(run_time, str):
+        return F.lit(run_time).cast("timestamp_ntz")
+    return run_time
 
 
-def latest_load_time(spark: SparkSession, root: str) -> str:
-    """Latest ``_loaded_at`` over all nine landed feeds, as text; the clock of a full replay."""
+def latest_load_time(spark: SparkSession, root: str) -> Column:
+    """Latest ``_loaded_at`` over all nine landed feeds: the clock of a full replay.
+
+    Returned as an uncorrelated scalar subquery, so it is evaluated once inside
+    the plan that uses it (reading only the lineage column) instead of as a
+    separate job while the plan is built.
+    """
     frames = [read_feed(spark, root, n).select(LOADED_AT) for n in FEEDS]
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    row = union.agg(F.date_format(F.max(LOADED_AT), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")).first()
-    return row["t"] if row and row["t"] else "1970-01-01 00:00:00"
+    return union.agg(F.max(LOADED_AT)).scalar()
 
 
 class Layers:
@@ -56,7 +62,7 @@ class Layers:
     them, so one Spark plan never rebuilds the same silver table twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_time: str | None = None, as_of: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, run_time=None, as_of: str | None = None):
         self.spark = spark
         self.root = root
         self._run_time = run_time
@@ -64,15 +70,18 @@ class Layers:
         self._frames: dict[str, DataFrame] = {}
 
     @property
-    def run_time(self) -> str:
+    def run_time(self) -> Column:
+        """The run clock: the given time, else the latest load time of the landed feeds."""
         if self._run_time is None:
             self._run_time = latest_load_time(self.spark, self.root)
-        return self._run_time
+        return run_time_column(self._run_time)
 
     @property
-    def as_of(self) -> str:
-        """Reference date for recency: the date of the run clock unless given."""
-        return self._as_of or self.run_time[:10]
+    def as_of(self) -> Column:
+        """Reference date for recency: the given date, else the date of the run clock."""
+        if self._as_of is not None:
+            return F.lit(self._as_of).cast("date")
+        return self.run_time.cast("date")
 
     def silver(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -105,7 +114,7 @@ FACT_WATCHED = [
 ]
 
 
-def fact_events(events: DataFrame, groups: DataFrame, venues: DataFrame, run_time: str) -> DataFrame:
+def fact_events(events: DataFrame, groups: DataFrame, venues: DataFrame, run_time: Column | str) -> DataFrame:
     """One row per current event with calendar fields, attendance, and group and venue attributes.
 
     Orphan events (unknown group or venue) stay, with NULL attributes.  Both
@@ -244,7 +253,7 @@ GROUP_PERFORMANCE_WATCHED = ["total_events", "total_confirmed_attendees", "membe
 
 
 def group_performance(
-    groups: DataFrame, fact: DataFrame, groups_topics: DataFrame, run_time: str, weighting: str = JOINED
+    groups: DataFrame, fact: DataFrame, groups_topics: DataFrame, run_time: Column | str, weighting: str = JOINED
 ) -> DataFrame:
     """Per group: activity, attendance, fees, ratings, venues and topics."""
     m = group_event_measures(fact)
@@ -285,7 +294,7 @@ VENUE_STATS_MEASURES = [
 VENUE_STATS_WATCHED = ["total_events_hosted", "total_attendees", "avg_event_rating", "distinct_groups"]
 
 
-def venue_stats(venues: DataFrame, fact: DataFrame, run_time: str) -> DataFrame:
+def venue_stats(venues: DataFrame, fact: DataFrame, run_time: Column | str) -> DataFrame:
     """Per venue: events hosted, groups and categories seen, attendance, ratings and paid events.
 
     Events are first reduced per (venue, group); a group has one category in
@@ -326,7 +335,7 @@ def venue_stats(venues: DataFrame, fact: DataFrame, run_time: str) -> DataFrame:
 # ------------------------------------------------------------------ city stats
 
 def city_stats(
-    cities: DataFrame, groups: DataFrame, fact: DataFrame, run_time: str, weighting: str = JOINED
+    cities: DataFrame, groups: DataFrame, fact: DataFrame, run_time: Column | str, weighting: str = JOINED
 ) -> DataFrame:
     """Per city: groups, categories, group sizes and ratings, events, attendance and venues.
 
@@ -372,7 +381,7 @@ def city_venue_counts(groups: DataFrame, fact: DataFrame, level: str) -> DataFra
 # ------------------------------------------------------------------ category summary
 
 def category_summary(
-    categories: DataFrame, groups: DataFrame, fact: DataFrame, run_time: str, weighting: str = JOINED
+    categories: DataFrame, groups: DataFrame, fact: DataFrame, run_time: Column | str, weighting: str = JOINED
 ) -> DataFrame:
     """Per category: reach (groups, cities, countries), group sizes and ratings, events, attendance and fees."""
     wg = weighted_groups(groups, group_event_measures(fact))
@@ -405,7 +414,7 @@ def category_summary(
 
 def topic_trends(
     topics: DataFrame, groups_topics: DataFrame, groups: DataFrame, fact: DataFrame,
-    members_topics: DataFrame, run_time: str, weighting: str = JOINED,
+    members_topics: DataFrame, run_time: Column | str, weighting: str = JOINED,
 ) -> DataFrame:
     """Per topic: groups carrying it, their cities, countries and sizes, their events and attendees,
     and members interested in it.
@@ -450,7 +459,7 @@ def topic_trends(
 MEMBER_GRAIN = ["member_id", "member_name", "city", "country_code", "member_status", "joined_at", "last_visited_at"]
 
 
-def member_activity(members: DataFrame, members_topics: DataFrame, as_of: str, run_time: str) -> DataFrame:
+def member_activity(members: DataFrame, members_topics: DataFrame, as_of: Column | str, run_time: Column | str) -> DataFrame:
     """Recency segment, group count and topic interests per member profile.
 
     The grain is the member's personal columns together with the membership's
