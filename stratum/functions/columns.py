@@ -178,9 +178,25 @@ def recency_segment(days: Column, bounds=RECENCY_SEGMENTS, otherwise: str = "chu
     return out.otherwise(F.lit(otherwise))
 
 
-def row_fingerprint(*cols: Column, sep: str = "|") -> Column:
-    """SHA-256 hex of the columns' text joined by ``sep``, NULL as empty text."""
-    return F.sha2(F.concat_ws(sep, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols]), 256)
+def canonical_text(c: Column, data_type) -> Column:
+    """Text of a value that any SQL engine can reproduce: doubles with nine decimals,
+    timestamps with microseconds, booleans as ``true``/``false``."""
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return F.when(c.isNotNull(), F.format_string("%.9f", c))
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return c.cast("string")
+
+
+def row_fingerprint(*cols: Column, sep: str = "|", types=None) -> Column:
+    """SHA-256 hex of the columns' text joined by ``sep``, NULL as empty text.
+
+    With ``types`` (one Spark type per column) values use ``canonical_text``.
+    """
+    texts = [canonical_text(c, t) for c, t in zip(cols, types)] if types else [c.cast("string") for c in cols]
+    return F.sha2(F.concat_ws(sep, *[F.coalesce(t, F.lit("")) for t in texts]), 256)
 
 
 def sorted_distinct_list(c, sep: str = ", ") -> Column:

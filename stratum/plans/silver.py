@@ -53,7 +53,10 @@ def output_columns(f: Feed) -> list[str]:
 def finish(state: DataFrame, f: Feed) -> DataFrame:
     """Add the row fingerprint and put columns in table order."""
     if not f.bridge:
-        state = state.withColumn("row_hash", row_fingerprint(*[F.col(c) for c in f.tracked]))
+        types = {fld.name: fld.dataType for fld in state.schema.fields}
+        state = state.withColumn(
+            "row_hash", row_fingerprint(*[F.col(c) for c in f.tracked], types=[types[c] for c in f.tracked])
+        )
     return state.select(*output_columns(f))
 
 
