@@ -283,7 +283,7 @@ EVENTS = Feed(
         "created_at": C.iso_timestamp("created"),
     },
     keys=("event_id",),
-    required=("event_name",),
+    required=("event_name", "group_id"),
     rank=lambda: [(F.coalesce(_int("yes_rsvp_count"), F.lit(0)), True)],
     frozen=("group_id", "group_name", "visibility", "duration_minutes", "utc_offset_seconds", "created_at"),
     silver_cluster=("group_id", "event_at"),

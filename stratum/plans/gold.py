@@ -136,6 +136,14 @@ def fact_events(events: DataFrame, groups: DataFrame, venues: DataFrame, run_tim
         "rating_average", "rating_count", "group_id", "venue_id", "venue_name", "venue_city", "event_url",
     )
     joined = e.join(g, "group_id", "left").join(v, "venue_id", "left")
+    return fact_columns(joined, run_time)
+
+
+def fact_columns(joined: DataFrame, run_time, extra=()) -> DataFrame:
+    """Fact columns from event columns joined with renamed group (``_g_name`` ...) and venue columns.
+
+    ``extra`` columns are carried through after the fact's own columns.
+    """
     return joined.select(
         "event_id", "event_name", "event_status", "visibility", "event_at",
         C.month_start(F.col("event_at")).alias("event_month"),
@@ -152,7 +160,7 @@ def fact_events(events: DataFrame, groups: DataFrame, venues: DataFrame, run_tim
         "group_rating", "join_mode", "city_id", "city", "state_code", "country_code", "timezone",
         "venue_id", "venue_name", "venue_city", "venue_address",
         F.col("_v_lat").alias("venue_latitude"), F.col("_v_lon").alias("venue_longitude"),
-        "venue_normalised_rating", "event_url", run_time_column(run_time).alias("_gold_loaded_at"),
+        "venue_normalised_rating", "event_url", run_time_column(run_time).alias("_gold_loaded_at"), *extra,
     )
 
 
@@ -171,14 +179,14 @@ def ratio(num: Column, den: Column) -> Column:
     return num.cast("double") / F.nullif(den, F.lit(0)).cast("double")
 
 
-def group_event_measures(fact: DataFrame) -> DataFrame:
+def group_event_measures(fact: DataFrame, keys=("group_id",)) -> DataFrame:
     """One row per group holding additive parts of every event measure.
 
     Counts, sums and non-NULL counts can be added across groups, so city,
     category and topic marts combine these rows instead of re-reading events.
     The fact has one row per event, so plain counts are distinct counts.
     """
-    return fact.groupBy("group_id").agg(
+    return fact.groupBy(*keys).agg(
         F.count("event_id").alias("n_events"),
         F.count_if(F.col("event_status") == "upcoming").alias("n_upcoming"),
         F.count_if(F.col("event_status") == "past").alias("n_past"),
@@ -261,6 +269,11 @@ def group_performance(
         F.count("topic_id").alias("n_topics"), C.sorted_distinct_list("topic_name").alias("topic_list")
     )
     j = groups.join(m, "group_id", "left").join(topics, "group_id", "left")
+    return performance_columns(j, run_time, weighting)
+
+
+def performance_columns(j: DataFrame, run_time, weighting: str = JOINED, extra=()) -> DataFrame:
+    """Group performance columns from group attributes joined with event measures and topic lists."""
     t = F.greatest(F.coalesce(F.col("n_topics"), F.lit(0)), F.lit(1))
     total_att = F.col("sum_att") * t if weighting == JOINED else F.col("sum_att")
     if weighting not in (JOINED, ENTITY):
@@ -281,7 +294,7 @@ def group_performance(
         zero("n_venues").alias("distinct_venues_used"),
         F.coalesce(F.col("topic_list"), F.lit("")).alias("group_topics"),
         zero("n_topics").alias("total_topics"),
-        run_time_column(run_time).alias("_gold_loaded_at"),
+        run_time_column(run_time).alias("_gold_loaded_at"), *extra,
     )
 
 
@@ -300,9 +313,15 @@ def venue_stats(venues: DataFrame, fact: DataFrame, run_time: Column | str) -> D
     Events are first reduced per (venue, group); a group has one category in
     the fact, so categories per venue are a small set of ids.
     """
+    j = venues.join(venue_measures(fact), "venue_id", "left")
+    return venue_columns(j, run_time)
+
+
+def venue_measures(fact: DataFrame, keys=("venue_id",)) -> DataFrame:
+    """Per venue (and any extra ``keys``) event measures, reduced per group first."""
     per_group = (
         fact.where(F.col("venue_id").isNotNull())
-        .groupBy("venue_id", "group_id")
+        .groupBy(*keys, "group_id")
         .agg(
             F.count("event_id").alias("n_events"), F.first("category_id", ignorenulls=True).alias("category_id"),
             F.sum("confirmed_attendees").alias("sum_att"), F.count("confirmed_attendees").alias("n_att"),
@@ -310,14 +329,17 @@ def venue_stats(venues: DataFrame, fact: DataFrame, run_time: Column | str) -> D
             F.count("rating_average").alias("n_rating"), F.count_if(F.col("has_fee")).alias("n_paid"),
         )
     )
-    per_venue = per_group.groupBy("venue_id").agg(
+    return per_group.groupBy(*keys).agg(
         F.sum("n_events").alias("n_events"), F.count("group_id").alias("n_groups"),
         F.size(F.collect_set("category_id")).alias("n_categories"),
         F.sum("sum_att").alias("sum_att"), F.sum("n_att").alias("n_att"), F.max("max_att").alias("max_att"),
         F.sum("sum_rating").alias("sum_rating"), F.sum("n_rating").alias("n_rating"),
         F.sum("n_paid").alias("n_paid"),
     )
-    j = venues.join(per_venue, "venue_id", "left")
+
+
+def venue_columns(j: DataFrame, run_time, extra=()) -> DataFrame:
+    """Venue stats columns from venue attributes joined with ``venue_measures``."""
     return j.select(
         "venue_id", "venue_name", "address", "city", "state_code", "country_code", "latitude", "longitude",
         F.col("rating").alias("venue_rating"), F.col("rating_count").alias("venue_rating_count"),
@@ -328,7 +350,7 @@ def venue_stats(venues: DataFrame, fact: DataFrame, run_time: Column | str) -> D
         F.col("max_att").alias("max_attendees"), F.col("sum_att").cast("long").alias("total_attendees"),
         ratio(F.col("sum_rating"), F.col("n_rating")).alias("avg_event_rating"),
         zero("n_paid").alias("paid_events_hosted"),
-        run_time_column(run_time).alias("_gold_loaded_at"),
+        run_time_column(run_time).alias("_gold_loaded_at"), *extra,
     )
 
 
