@@ -14,9 +14,7 @@ batches, and the history itself answers "what did batch N change".
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.operators.conform import BATCH, FILE
@@ -28,10 +26,14 @@ PREV = "_prev_"
 
 
 def any_changed(cols: list[str], prev_prefix: str = PREV) -> Column:
-    """Null-safe inequality of each column against its ``prev_prefix`` copy, ORed."""
+    """Null-safe inequality of each column against its ``prev_prefix`` copy, ORed.
+
+    Built as one SQL expression, which is much cheaper to construct than a
+    tree of Column calls for tables with many columns.
+    """
     if not cols:
         return F.lit(False)
-    return reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(prev_prefix + c)) for c in cols])
+    return F.expr(" OR ".join(f"NOT (`{c}` <=> `{prev_prefix}{c}`)" for c in cols))
 
 
 def merge_history(
@@ -54,10 +56,11 @@ def merge_history(
         if FILE in versions.columns and FILE not in stored_rows.columns:
             stored_rows = stored_rows.withColumn(FILE, F.lit(None).cast("string"))
         versions = stored_rows.unionByName(versions, allowMissingColumns=True)
-    w = Window.partitionBy(*keys).orderBy(F.col(STORED).desc(), F.col(BATCH).asc())
     wanted = list(dict.fromkeys(compare + (keep_previous or [])))
-    prev = [F.lag(c).over(w).alias(PREV + c) for c in wanted]
-    hist = versions.select("*", F.row_number().over(w).alias(ORD), *prev)
+    over = f"OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)} ORDER BY `{STORED}` DESC, `{BATCH}` ASC)"
+    hist = versions.selectExpr(
+        "*", f"row_number() {over} AS `{ORD}`", *[f"lag(`{c}`) {over} AS `{PREV}{c}`" for c in wanted]
+    )
     kind = (
         F.when(F.col(STORED), F.lit("STORED"))
         .when(F.col(ORD) == 1, F.lit("INSERT"))

@@ -212,8 +212,8 @@ def weighted_groups(groups: DataFrame, measures: DataFrame) -> DataFrame:
     )
 
 
-def group_size_measures(weighting: str, factor: Column | None = None) -> dict[str, Column]:
-    """Size and rating aggregates over weighted group rows (``factor`` multiplies totals)."""
+def group_size_measures(weighting: str) -> dict[str, Column]:
+    """Size and rating aggregates over weighted group rows."""
     size, rating, w = F.col("member_count"), F.col("rating"), F.col("w")
     if weighting == JOINED:
         total = F.sum((w * size).cast(INT_DEC))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stratum.feeds import FEEDS, Feed, feed
 from stratum.functions.columns import row_fingerprint
-from stratum.operators.conform import BATCH, FILE, REASON, best_per_batch, conform, split_valid
+from stratum.operators.conform import BATCH, FILE, REASON, best_per_batch, conform, reject_reason, split_valid
 from stratum.operators.merge import KIND, insert_only_state, merge_history, state_from_history
 from stratum.sources.raw import read_feed
 
@@ -157,31 +157,28 @@ def silver_rejects(spark: SparkSession, root: str) -> DataFrame:
 def silver_merge_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and batch: rows rejected, superseded within the batch, inserted, updated and unchanged.
 
-    The five counts add up to the batch's landed rows.
+    The five counts add up to the batch's landed rows.  Landed, rejected and
+    valid rows are counted in one pass; merge outcomes come from the history.
     """
     out = None
     for f in FEEDS.values():
         run = prepare(read_feed(spark, root, f.name), f)
-        landed = run.typed.groupBy(F.col(BATCH).alias("batch_at")).agg(F.count(F.lit(1)).alias("_rows"))
-        rejected = run.rejects.groupBy(F.col(BATCH).alias("batch_at")).agg(F.count(F.lit(1)).alias("rejected"))
-        hist = run.history()
-        kinds = hist.groupBy(F.col(BATCH).alias("batch_at")).agg(
+        counts = run.typed.withColumn(REASON, reject_reason(f)).groupBy(F.col(BATCH).alias("batch_at")).agg(
+            F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
+            F.count_if(F.col(REASON).isNull()).alias("_valid"),
+        )
+        kinds = run.history().groupBy(F.col(BATCH).alias("batch_at")).agg(
             F.count(F.lit(1)).alias("_winners"),
             F.count_if(F.col(KIND) == "INSERT").alias("inserted"),
             F.count_if(F.col(KIND) == "UPDATE").alias("updated"),
             F.count_if(F.col(KIND) == "UNCHANGED").alias("unchanged"),
         )
-        valid = run.valid.groupBy(F.col(BATCH).alias("batch_at")).agg(F.count(F.lit(1)).alias("_valid"))
-        part = (
-            landed.join(rejected, "batch_at", "left").join(valid, "batch_at", "left").join(kinds, "batch_at", "left")
-            .select(
-                F.lit(f.name).alias("feed"), "batch_at",
-                F.coalesce("rejected", F.lit(0)).alias("rejected"),
-                (F.coalesce("_valid", F.lit(0)) - F.coalesce("_winners", F.lit(0))).alias("superseded"),
-                F.coalesce("inserted", F.lit(0)).alias("inserted"),
-                F.coalesce("updated", F.lit(0)).alias("updated"),
-                F.coalesce("unchanged", F.lit(0)).alias("unchanged"),
-            )
+        part = counts.join(kinds, "batch_at", "left").select(
+            F.lit(f.name).alias("feed"), "batch_at", "rejected",
+            (F.col("_valid") - F.coalesce("_winners", F.lit(0))).alias("superseded"),
+            F.coalesce("inserted", F.lit(0)).alias("inserted"),
+            F.coalesce("updated", F.lit(0)).alias("updated"),
+            F.coalesce("unchanged", F.lit(0)).alias("unchanged"),
         )
         out = part if out is None else out.unionByName(part)
     return out
