@@ -216,9 +216,9 @@ def group_size_measures(weighting: str) -> dict[str, Column]:
     """Size and rating aggregates over weighted group rows."""
     size, rating, w = F.col("member_count"), F.col("rating"), F.col("w")
     if weighting == JOINED:
-        total = F.sum((w * size).cast(INT_DEC))
+        total = F.sum((w.cast(INT_DEC) * size.cast(INT_DEC)))
         out = {
-            "avg_size": ratio(F.sum((w * size).cast(INT_DEC)), F.sum(F.when(size.isNotNull(), w))),
+            "avg_size": ratio(F.sum((w.cast(INT_DEC) * size.cast(INT_DEC))), F.sum(F.when(size.isNotNull(), w))),
             "avg_rating": ratio(F.sum(w.cast(DEC) * rating.cast(DEC)), F.sum(F.when(rating.isNotNull(), w))),
             "total_size": total,
         }
