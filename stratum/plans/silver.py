@@ -60,9 +60,43 @@ def finish(state: DataFrame, f: Feed) -> DataFrame:
     return state.select(*output_columns(f))
 
 
+# Largest number of distinct keys in pending batches for which the stored table is
+# split by a broadcast of those keys (about 50 MB of keys); above it the whole
+# stored table takes part in the merge shuffle.
+BROADCAST_KEYS_MAX = 1_000_000
+
+
+def split_by_keys(stored: DataFrame, keys_df: DataFrame, keys: list[str],
+                  max_keys: int = BROADCAST_KEYS_MAX) -> tuple[DataFrame, DataFrame | None]:
+    """(stored rows whose key is in ``keys_df``, stored rows that are not) without shuffling ``stored``.
+
+    The key set is counted first and broadcast only under ``max_keys``;
+    otherwise ``(stored, None)`` is returned and the caller merges everything.
+    """
+    distinct = keys_df.select(*keys).distinct()
+    if distinct.count() > max_keys:
+        return stored, None
+    small = F.broadcast(distinct)
+    return stored.join(small, keys, "left_semi"), stored.join(small, keys, "left_anti")
+
+
 def apply_batches(raw: DataFrame, f: Feed, stored: DataFrame | None = None) -> DataFrame:
-    """Next state of ``f``'s current-state table after merging every batch in ``raw``, in time order."""
+    """Next state of ``f``'s current-state table after merging every batch in ``raw``, in time order.
+
+    With a stored table, only stored rows whose key appears in the new
+    batches go through the merge shuffle; the rest pass through unchanged.
+    """
     run = prepare(raw, f)
+    untouched = None
+    if stored is not None:
+        stored, untouched = split_by_keys(stored, run.winners, list(f.keys))
+    state = _merge(run, f, stored)
+    if untouched is not None:
+        state = state.unionByName(untouched.select(*state.columns))
+    return state
+
+
+def _merge(run: SilverRun, f: Feed, stored: DataFrame | None) -> DataFrame:
     if f.bridge:
         cols = f.typed_columns
         state = insert_only_state(
