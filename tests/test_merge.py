@@ -13,6 +13,7 @@ T = [dt.datetime(2025, 6, 2, 6, 0) + dt.timedelta(minutes=15 * i) for i in range
 
 
 def city_row(members, lat, t, name="Springfield"):
+    """A made-up landed city row for the test."""
     # city, city_id, country, distance, latitude, localized_country_name, longitude, member_count, ranking, state, zip
     return (name, " 1 ", "us", "0", lat, "United States", "5.0", members, "3", None, None, t, "raw/cities/cities_1.csv")
 
