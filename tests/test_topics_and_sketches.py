@@ -110,3 +110,26 @@ def test_pair_affinity_matches_brute_force(spark, data_dir):
         r = got[(a, b)]
         assert r.common == c and r.members_a == len(followers[a]) and r.members_b == len(followers[b])
         assert math.isclose(r.lift, c * n / (len(followers[a]) * len(followers[b])))
+
+
+def test_topic_root_rollup_matches_brute_force(spark, data_dir):
+    from stratum.plans.topic_tree import topic_root_rollup
+
+    root = f"{data_dir}/sf0.01"
+    layers = gold.Layers(spark, root)
+    topics = layers.silver("topics").select("topic_id", "parent_topic_id", "total_members").collect()
+    parents = {r.topic_id: r.parent_topic_id for r in topics}
+    roots = brute_roots(parents)
+    bridge = layers.silver("groups_topics").select("group_id", "topic_id").collect()
+    want = {}
+    for r in topics:
+        root_id, depth = roots[r.topic_id]
+        w = want.setdefault(root_id, {"topics": 0, "followers": 0, "groups": set(), "max_depth": 0})
+        w["topics"] += 1
+        w["followers"] += r.total_members or 0
+        w["max_depth"] = max(w["max_depth"], depth)
+    for b in bridge:
+        if b.topic_id in roots:
+            want[roots[b.topic_id][0]]["groups"].add(b.group_id)
+    got = {r.root_topic_id: (r.topics, r.followers, r.groups, r.max_depth) for r in topic_root_rollup(spark, root).collect()}
+    assert got == {k: (v["topics"], v["followers"], len(v["groups"]), v["max_depth"]) for k, v in want.items()}
