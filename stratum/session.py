@@ -1,8 +1,9 @@
 """Spark session settings and the shared scratch folder.
 
 Jobs that cut lineage or stage files write under the folder the cluster names
-in ``spark.checkpoint.dir``.  Only when that is unset (a laptop or a test run)
-do we create a private temporary folder and register it.
+in ``spark.checkpoint.dir``.  Where it is unset, a
+local session gets a private temporary folder; on a cluster that is an error, as
+executors could not share it.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ def scratch_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="stratum-checkpoint-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
@@ -63,6 +66,3 @@ def local_path(uri: str) -> str:
         return uri[len("file:"):]
     return uri
 
-
-def is_local(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:") or os.path.isabs(uri)
