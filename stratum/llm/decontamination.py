@@ -22,6 +22,7 @@ from stratum.llm.tables import read_table, stored
 
 WORD = re.compile(r"\w+")
 MATCH, MISS, GAP = 2, -1, -1
+RARE = 10  # an n-gram is rare in up to so many times the documents that hold its item's median one
 PASSAGES = "doc_id long, item_id long, start long, passage string, seeds array<long>"
 
 
@@ -106,8 +107,8 @@ def leaked_items(documents: DataFrame, items: DataFrame, width: int = 5, least_s
 
     ``documents`` has doc_id and text, ``items`` item_id and text.  The score is the
     alignment's share of a perfect one; passages under ``least_score`` are left out.
-    An n-gram is rare if no more documents hold it than hold the item's median one,
-    so items that very many documents copy keep their seeds.  Null or wordless texts
+    An n-gram is rare if at most RARE times as many documents hold it as hold the
+    item's median one, so items that very many documents copy keep their seeds.  Null or wordless texts
     and rows without an id match nothing; clean documents have no row.  Repeated
     documents or items give one row per distinct passage.
 
@@ -130,7 +131,7 @@ def rare_and_aligned(passages: DataFrame, items: DataFrame, least_score: float)
     frequency = seeds.select("doc_id", "seed").distinct().groupBy("seed").agg(F.count("*").alias("documents"))
     of_item = seeds.select("item_id", "seed").distinct().join(frequency, "seed")
     median = of_item.groupBy("item_id").agg(F.percentile("documents", 0.5).alias("median"))
-    rare = of_item.join(median, "item_id").where("documents <= median").groupBy("item_id").agg(F.collect_set("seed").alias("rare"))  # as many as the item has words, at most
+    rare = of_item.join(median, "item_id").where(F.col("documents") <= RARE * F.col("median")).groupBy("item_id").agg(F.collect_set("seed").alias("rare"))  # as many as the item has words, at most
     asked = passages.join(rare, "item_id").where(F.arrays_overlap("seeds", "rare")).drop("rare", "seeds").join(items, "item_id")
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

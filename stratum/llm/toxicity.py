@@ -187,7 +187,8 @@ class Evidence(dict):
 def toxic_weight(texts: list[str], evidence: Evidence) -> tuple[np.ndarray, dict[int, list[int]]]:
     """Weight of toxic words in each text, and the numbers of its offending tokens.
 
-    A word counts by its probability squared, so that the many near-zero ones of a long clean text don't add up.
+    Words that are probably toxic add up; without any, the likeliest one counts a little.  So the many near-zero
+    probabilities of a long clean text don't add up.
     """
     tokens = [TOKENS.findall(t.lower()) for t in texts]
     sizes = np.array([len(t) for t in tokens], int)
@@ -204,7 +205,9 @@ def toxic_weight(texts: list[str], evidence: Evidence) -> tuple[np.ndarray, dict
     offending: dict[int, list[int]] = {}
     for i in np.flatnonzero(p >= TOXIC):
         offending.setdefault(int(owner[i]), []).append(int(i - first[owner[i]]))
-    return np.bincount(owner, p * p, len(texts)), offending
+    most = np.zeros(len(texts))
+    np.maximum.at(most, owner, p)
+    return np.maximum(np.bincount(owner, np.where(p >= TOXIC, p, 0), len(texts)), most**2), offending
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> ToxicityModel | None:
