@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import read_table
+from stratum.llm.tables import balanced_sample, read_table
 
 UNKNOWN = "und"
 BUCKET_BITS = 13
@@ -64,7 +64,7 @@ def train(shares: np.ndarray, labels: list[str], epochs: int = 25, batch: int =
     y = np.searchsorted(languages, labels)
     order = rng.permutation(len(y))
     held, fit = order[: len(y) // 5], order[len(y) // 5 :]
-    spread = 1 / np.sqrt((shares[fit] ** 2).mean(axis=0) + 1e-8)  # each gram's step by its own size, as shares differ widely
+    spread = 1 / np.sqrt(np.einsum("ij,ij->j", shares, shares) / len(shares) + 1e-8)  # each gram's step by its own size, as shares differ widely
     m = LanguageModel(languages, rng.normal(0, 0.1, (shares.shape[1], DIMENSIONS)).astype(np.float32), rng.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -92,12 +92,10 @@ def train(shares: np.ndarray, labels: list[str], epochs: int = 25, batch: int =
     return m
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel | None:
+def fit_languages(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel | None:
     """Train on at most ``sample_rows`` rows of doc_id, text and lang, as many of each language as there are; None if no row has all three."""
-    spark = labelled.sparkSession
     usable = labelled.select("doc_id", "lang", "text").where("doc_id is not null and lang is not null and text is not null")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= sample_rows).orderBy("turn", "lang").limit(sample_rows).select("doc_id").distinct()
+    chosen = balanced_sample(usable, "lang", sample_rows).select("doc_id").distinct()
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -108,7 +106,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 3000) -> LanguageModel
     if not len(rows):
         return None
     rows = rows.sort_values(["doc_id", "lang"])
-    return train(np.stack([np.frombuffer(s, np.float32) for s in rows["shares"]]), rows["lang"].tolist())
+    labels, shares = rows["lang"].tolist(), np.frombuffer(b"".join(rows.pop("shares")), np.float32)
+    return train(shares.reshape(len(labels), -1), labels)
 
 
 def detect_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

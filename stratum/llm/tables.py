@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stratum.session import scratch_path
 
@@ -16,3 +17,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def balanced_sample(labelled: DataFrame, label: str, rows: int, parts: int = 8) -> DataFrame:
+    """At most ``rows`` rows of doc_id and ``label``, as many of each label as there are, always the same ones.
+
+    Each label is ranked in ``parts`` parts, and tasks drop rows beyond the limit
+    before they send any, so a frequent label is no bottleneck.
+    """
+    order = F.xxhash64("doc_id")
+    turn = F.row_number().over(Window.partitionBy(label, "part").orderBy(order, "doc_id"))
+    ranked = labelled.select("doc_id", label).withColumn("part", F.pmod(order, F.lit(parts))).withColumn("turn", turn)
+    return ranked.where(F.col("turn") <= -(-rows // parts)).orderBy("turn", "part", F.desc(label)).limit(rows).select("doc_id", label)

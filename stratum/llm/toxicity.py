@@ -19,11 +19,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.language import held_out
-from stratum.llm.tables import read_table
+from stratum.llm.tables import balanced_sample, read_table
 
 TOKENS = re.compile(r"\w+|\n")
 FEATURES = 1 << 18
@@ -212,9 +212,8 @@ def toxic_weight(texts: list[str], evidence: Evidence) -> tuple[np.ndarray, dict
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 4000) -> ToxicityModel | None:
     """Train on at most ``sample_rows`` documents with a toxic label of 0 or 1, half of them toxic if there are enough; None without any."""
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = labelled.withColumn("turn", turn).where(F.col("turn") <= sample_rows).orderBy("turn", F.desc("toxic")).limit(sample_rows).select("doc_id", "toxic")
+    chosen = balanced_sample(labelled, "toxic", sample_rows)
     # At most sample_rows labels, so the broadcast is small at any input size.
     rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
     return train(rows["text"].tolist(), rows["toxic"].to_numpy() == 1) if len(rows) else None
