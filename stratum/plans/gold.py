@@ -310,8 +310,8 @@ VENUE_STATS_WATCHED = ["total_events_hosted", "total_attendees", "avg_event_rati
 def venue_stats(venues: DataFrame, fact: DataFrame, run_time: Column | str) -> DataFrame:
     """Per venue: events hosted, groups and categories seen, attendance, ratings and paid events.
 
-    Events are first reduced per (venue, group); a group has one category in
-    the fact, so categories per venue are a small set of ids.
+    Events are first reduced per (venue, group), so categories per venue are a
+    small set of ids.
     """
     j = venues.join(venue_measures(fact), "venue_id", "left")
     return venue_columns(j, run_time)
@@ -323,7 +323,7 @@ def venue_measures(fact: DataFrame, keys=("venue_id",)) -> DataFrame:
         fact.where(F.col("venue_id").isNotNull())
         .groupBy(*keys, "group_id")
         .agg(
-            F.count("event_id").alias("n_events"), F.first("category_id", ignorenulls=True).alias("category_id"),
+            F.count("event_id").alias("n_events"), F.collect_set("category_id").alias("categories"),
             F.sum("confirmed_attendees").alias("sum_att"), F.count("confirmed_attendees").alias("n_att"),
             F.max("confirmed_attendees").alias("max_att"), dsum(F.col("rating_average")).alias("sum_rating"),
             F.count("rating_average").alias("n_rating"), F.count_if(F.col("has_fee")).alias("n_paid"),
@@ -331,7 +331,7 @@ def venue_measures(fact: DataFrame, keys=("venue_id",)) -> DataFrame:
     )
     return per_group.groupBy(*keys).agg(
         F.sum("n_events").alias("n_events"), F.count("group_id").alias("n_groups"),
-        F.size(F.collect_set("category_id")).alias("n_categories"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("n_categories"),
         F.sum("sum_att").alias("sum_att"), F.sum("n_att").alias("n_att"), F.max("max_att").alias("max_att"),
         F.sum("sum_rating").alias("sum_rating"), F.sum("n_rating").alias("n_rating"),
         F.sum("n_paid").alias("n_paid"),

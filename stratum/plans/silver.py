@@ -60,24 +60,10 @@ def finish(state: DataFrame, f: Feed) -> DataFrame:
     return state.select(*output_columns(f))
 
 
-# Largest number of distinct keys in pending batches for which the stored table is
-# split by a broadcast of those keys (about 50 MB of keys); above it the whole
-# stored table takes part in the merge shuffle.
-BROADCAST_KEYS_MAX = 1_000_000
-
-
-def split_by_keys(stored: DataFrame, keys_df: DataFrame, keys: list[str],
-                  max_keys: int = BROADCAST_KEYS_MAX) -> tuple[DataFrame, DataFrame | None]:
-    """(stored rows whose key is in ``keys_df``, stored rows that are not) without shuffling ``stored``.
-
-    The key set is counted first and broadcast only under ``max_keys``;
-    otherwise ``(stored, None)`` is returned and the caller merges everything.
-    """
-    distinct = keys_df.select(*keys).distinct()
-    if distinct.count() > max_keys:
-        return stored, None
-    small = F.broadcast(distinct)
-    return stored.join(small, keys, "left_semi"), stored.join(small, keys, "left_anti")
+def split_by_keys(stored: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(stored rows whose key is in ``keys_df``, stored rows that are not); Spark picks the join from measured sizes."""
+    touched = keys_df.select(*keys).distinct()
+    return stored.join(touched, keys, "left_semi"), stored.join(touched, keys, "left_anti")
 
 
 def apply_batches(raw: DataFrame, f: Feed, stored: DataFrame | None = None) -> DataFrame:

@@ -29,8 +29,3 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The landed rows of one feed: payload columns in file order plus lineage."""
     f = feed(name)
     return spark.read.parquet(raw_path(root, f.name)).select(*f.raw_columns, *LINEAGE)
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Any Parquet table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
