@@ -16,6 +16,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -118,7 +119,43 @@ def plan(histogram: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "each", "times", "sequence", "offset"]).astype("int64")
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int = 0, cached_words: int = 400_000) -> DataFrame:
+class WordIds(dict):
+    """Packed token ids by word.  Words are encoded many at a time, with a mark between them that no word holds."""
+
+    MARK = "\x01"
+
+    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.model, self.remembered = Tokenizer.from_str(tokenizer), remembered
+        self.mark = self.encode(self.MARK)
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def learn(self, words: set[str], at_once: int = 2000) -> None:
+        """Make sure that all of ``words`` can be looked up."""
+        if len(self) > self.remembered:
+            self.clear()
+        new = [w for w in words if w not in self]
+        single = [w for w in new if self.MARK in w or ODD_SPACE.search(w)] if len(self.mark) == 4 else new
+        self.update((w, self.encode(w)) for w in single)
+        new = [w for w in new if w not in self] if single else new
+        for k in range(0, len(new), at_once):
+            part = new[k : k + at_once]
+            data = self.encode(f" {self.MARK} ".join(part))
+            ends = 4 * np.flatnonzero(np.frombuffer(data, "<u4") == np.frombuffer(self.mark, "<u4"))
+            self.update((w, data[a:b]) for w, a, b in zip(part, [0, *(ends + 4).tolist()], [*ends.tolist(), len(data)], strict=True))
+
+
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """Kept as long as the Python worker lives, so its later tasks know the frequent words."""
+    return WordIds(tokenizer)
+
+
+def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int = 0) -> DataFrame:
     """Tokenise whole texts, close each with ``end_id`` and cut those over ``size`` tokens.
 
     ``tokenizer``: a file of the ``tokenizers`` library whose pre-tokenizer never
@@ -132,28 +169,22 @@ def token_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int =
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model, known = Tokenizer.from_str(shared.value), {}
-        packed = lambda texts: [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-        end = np.array([end_id], "<u4").tobytes()
+        known, end = word_ids(shared.value), np.array([end_id], "<u4").tobytes()
         for b in batches:
-            texts = [t or "" for t in b["text"]]
-            ids, rows, at = b["doc_id"].tolist(), [], 0
+            texts, ids, at = [t or "" for t in b["text"]], b["doc_id"].tolist(), 0
             while at < len(texts):
                 upto, chars = at, 0
                 while upto < len(texts) and (upto == at or chars < 2_000_000):
                     chars += len(texts[upto])
                     upto += 1
                 words = [[t] if ODD_SPACE.search(t) else t.split() for t in texts[at:upto]]
-                new = list(set().union(*words) - known.keys())
-                if len(known) > cached_words:
-                    known, new = {}, list(set().union(*words))
-                known.update(zip(new, packed(new)))
+                known.learn(set().union(*words))
+                rows = []
                 for doc, w in zip(ids[at:upto], words):
                     tokens = b"".join(map(known.__getitem__, w)) + end
                     rows += [(doc, k, 4 * size * k, tokens[4 * size * k : 4 * size * (k + 1)]) for k in range(math.ceil(len(tokens) / 4 / size))]
                 at = upto
                 yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "piece": [r[1] for r in rows], "start": [r[2] // 4 for r in rows], "length": [len(r[3]) // 4 for r in rows], "ids": [r[3] for r in rows]})
-                rows = []
 
     return documents.select("doc_id", "text").mapInPandas(each, PIECES)
 

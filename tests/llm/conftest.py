@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-ODD_TEXTS = [None, "", " ", "\n\t", "a", "12 345", "ß é ñ 漢字 😀", "tab\tand\x1cseparator", "x" * 30_000, "word " * 9_000, "\x00 null byte"]
+ODD_TEXTS = [None, "", " ", "\n\t", "a", "12 345", "ß é ñ 漢字 😀", "tab\tand\x1cseparator", "x" * 30_000, "word " * 9_000, "\x00 null byte", "a \x01 b\x01 \x01"]
 
 
 def prose(rng, words):
