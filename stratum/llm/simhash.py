@@ -6,16 +6,18 @@ the number of differing bits, so it can rule pairs out before the exact
 comparison.  Counts are kept in unary (0, 01, 11), which makes that distance the
 number of differing bits of two codes.
 
-The 32 counts are dealt into ``max_bits + 1`` groups.  If at most ``max_bits``
-counts differ, one group is equal in both, so fingerprints are joined on the grid
-cells of each group.  Equal texts share one fingerprint, and a cell returns a
-spanning forest of its links rather than all pairs.
+The 32 counts are dealt into ``max_bits + EQUAL`` groups.  If at most ``max_bits``
+counts differ, at least ``EQUAL`` groups are equal in both, so fingerprints are joined
+on the grid cells of every choice of ``EQUAL`` groups.  More equal groups mean more
+cells for each fingerprint but far fewer comparisons.  Equal texts share one
+fingerprint, and a task returns a spanning forest of its links rather than all pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ from stratum.llm.components import connected_components, spanning_forest
 from stratum.llm.tables import read_table, stored
 
 LOW_BITS = 0x5555555555555555
+EQUAL = 2  # groups of counts that a cell fixes
+TASK_ROWS = 500_000
 
 
 def fingerprint(text: str | None, width: int, seed: int = 42) -> int:
@@ -57,23 +61,32 @@ def fingerprints(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(each, "doc_id long, fingerprint long")
 
 
-def cell_links(prints: np.ndarray, codes: np.ndarray, max_bits: int, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
-    """Spanning forest, as positions, of all pairs within ``max_bits``; works in blocks, so memory stays bounded."""
-    parent = np.arange(len(prints))
-    for a in range(0, len(prints), block):
-        for b in range(a, len(prints), block):
-            near = np.bitwise_count(codes[a : a + block, None] ^ codes[None, b : b + block]) <= max_bits
-            i, j = np.nonzero(near)
-            i, j = i + a, j + b
-            keep = i < j
-            i, j = i[keep], j[keep]
-            exact = np.bitwise_count(prints[i] ^ prints[j]) <= max_bits
-            parent = spanning_forest(parent, i[exact], j[exact])
+def cell_links(cells: np.ndarray, prints: np.ndarray, codes: np.ndarray, max_bits: int, block: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning forest, as positions, of all pairs of a cell within ``max_bits``; ``cells`` are sorted.
+
+    Every row meets the next one of its cell, then the one after it, and so on: many
+    small cells take as few steps as one of them.  Memory grows with the rows only.
+    """
+    ends = np.searchsorted(cells, cells, side="right")
+    parent, rows, ahead = np.arange(len(cells)), np.arange(len(cells)), 1
+    near, waiting = [], 0
+    while len(rows := rows[rows + ahead < ends[rows]]):
+        for at in range(0, len(rows), block):
+            i = rows[at : at + block]
+            i = i[np.bitwise_count(codes[i] ^ codes[i + ahead]) <= max_bits]
+            i = i[np.bitwise_count(prints[i] ^ prints[i + ahead]) <= max_bits]
+            near.append((i, i + ahead))
+            waiting += len(i) + 1
+            if waiting > max(block, len(cells)):
+                parent, near, waiting = spanning_forest(parent, *map(np.concatenate, zip(*near))), [], 0
+        ahead += 1
+    if near:
+        parent = spanning_forest(parent, *map(np.concatenate, zip(*near)))
     child = np.flatnonzero(parent != np.arange(len(parent)))
     return child, parent[child]
 
 
-def near_duplicates(documents: DataFrame, width: int = 4, max_bits: int = 4, cell_rows: int = 2_000_000) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 4, max_bits: int = 4, cell_rows: int = 50_000) -> DataFrame:
     """Link documents whose fingerprints differ in at most ``max_bits`` bits.
 
     Takes doc_id and text; other columns are ignored.  Returns doc_id,
@@ -82,31 +95,37 @@ def near_duplicates(documents: DataFrame, width: int = 4, max_bits: int = 4, cel
     without doc_id gets a fingerprint, and a component_id if a document with an id
     is linked to it.  Repeated rows come out as often as they came in.
 
-    ``cell_rows``: fingerprints that are compared in one round of cells.  More are
-    dealt into parts, and each pair of parts has cells of its own.
+    A cell with more than ``cell_rows`` fingerprints is dealt into parts, and each pair
+    of its parts is compared on its own, so no task gets a whole large cell.
     """
     prints = stored(fingerprints(documents, width), "fingerprints")
     unique = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    parts = max(1, math.ceil(unique.count() / cell_rows))
 
     x, low = F.col("fingerprint"), F.lit(LOW_BITS)
     half = F.shiftrightunsigned(x, 1)
     code = F.shiftleft(x.bitwiseAND(half).bitwiseAND(low), 1).bitwiseOR(x.bitwiseOR(half).bitwiseAND(low))
-    groups = max_bits + 1
+    groups = max_bits + EQUAL
     edges = [round(g * 32 / groups) for g in range(groups + 1)]
     signed = lambda n: n - (1 << 64) if n >> 63 else n
-    masks = [signed(sum(3 << 2 * s for s in range(a, b))) for a, b in zip(edges, edges[1:])]
-    cells = F.explode(F.array(*[F.struct(F.lit(g).alias("group"), F.col("code").bitwiseAND(F.lit(m)).alias("counts")) for g, m in enumerate(masks)]))
-    part = F.pmod(F.xxhash64("fingerprint"), F.lit(parts))
-    pairs = F.explode(F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda p: F.struct(F.least(part, p).alias("a"), F.greatest(part, p).alias("b"))))
-    spread = unique.withColumn("code", code).withColumn("cell", cells).withColumn("pair", pairs)
+    masks = [sum(3 << 2 * s for s in range(a, b)) for a, b in zip(edges, edges[1:])]
+    choices = [signed(sum(chosen)) for chosen in combinations(masks, EQUAL)]
+    # A cell goes by its hash; two cells that share one are only compared in vain.
+    cell = F.explode(F.array(*[F.xxhash64(F.lit(m), F.col("code").bitwiseAND(F.lit(m))) for m in choices]))
+    spread = unique.select("fingerprint", code.alias("code")).withColumn("cell", cell)
+    large = stored(spread.groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("parts")).where("parts > 1"), "large-cells")
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("fingerprint"), parts).cast("int")
+    pairs = F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.xxhash64("cell", F.least(part, p), F.greatest(part, p))))
+    tasks = max(math.ceil(unique.count() * len(choices) / TASK_ROWS), documents.sparkSession.sparkContext.defaultParallelism)
+    dealt = spread.join(large, "cell", "left").select("fingerprint", "code", pairs.alias("cell")).withColumn("task", F.pmod("cell", F.lit(tasks)))
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        p = rows["fingerprint"].to_numpy().view(np.uint64)
-        child, root = cell_links(p, rows["code"].to_numpy().view(np.uint64), max_bits)
-        return pd.DataFrame({"a": rows["fingerprint"].to_numpy()[child], "b": rows["fingerprint"].to_numpy()[root]})
+        rows = rows.sort_values("cell")
+        p = rows["fingerprint"].to_numpy()
+        child, root = cell_links(rows["cell"].to_numpy(), p.view(np.uint64), rows["code"].to_numpy().view(np.uint64), max_bits)
+        return pd.DataFrame({"a": p[child], "b": p[root]})
 
-    linked = spread.groupBy("cell", "pair").applyInPandas(links, "a long, b long")
+    linked = dealt.groupBy("task").applyInPandas(links, "a long, b long")
     reached = connected_components(linked)
     # Components are of fingerprints; their name is the smallest doc_id of any member.
     member = unique.join(reached.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
