@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from stratum.functions import columns as C
 from stratum.feeds import FEEDS, LOADED_AT
 from stratum.plans.silver import silver_state
+from stratum.session import stored
 from stratum.sources.raw import read_feed
 
 JOINED = "joined"
@@ -56,18 +57,22 @@ def latest_load_time(spark: SparkSession, root: str) -> Column:
 
 
 class Layers:
-    """Lazily built current-state frames and the fact for one landed root.
+    """Current-state tables and the fact for one landed root, each stored on first use.
 
-    Frames are built once per instance and reused by every mart that needs
-    them, so one Spark plan never rebuilds the same silver table twice.
+    Marts read the stored tables, so cleaning and merging run once per instance
+    and a mart scans only the columns it needs.  ``states`` gives current-state
+    tables that exist already.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_time=None, as_of: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, run_time=None, as_of: str | None = None,
+        states: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._run_time = run_time
         self._as_of = as_of
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(states or {})
 
     @property
     def run_time(self) -> Column:
@@ -85,14 +90,15 @@ class Layers:
 
     def silver(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = silver_state(self.spark, self.root, name)
+            self._frames[name] = stored(silver_state(self.spark, self.root, name), f"current-{name}")
         return self._frames[name]
 
     def fact(self) -> DataFrame:
         if "fact" not in self._frames:
-            self._frames["fact"] = fact_events(
-                self.silver("events"), self.silver("groups"), self.silver("venues"), self.run_time
-            )
+            # Events and their long texts are seldom needed beside the fact, so they aren't stored for it.
+            events = self._frames["events"] if "events" in self._frames else silver_state(self.spark, self.root, "events")
+            fact = fact_events(events, self.silver("groups"), self.silver("venues"), self.run_time)
+            self._frames["fact"] = stored(fact, "fact-events")
         return self._frames["fact"]
 
 
