@@ -1,9 +1,7 @@
 """Finding benchmark items that leaked into training documents.
 
-Word n-grams of the items are looked up in every document.  Their document
-frequencies over the whole corpus tell which of an item's n-grams are rare; a
-passage that holds one of them is aligned to the item with Smith-Waterman, so
-edited copies still score high.
+Word n-grams of the items are looked up in every document.  A passage that holds one
+of them is aligned to the item with Smith-Waterman, so edited copies still score high.
 """
 
 from __future__ import annotations
@@ -15,15 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import read_table, stored
 
 WORD = re.compile(r"\w+")
 MATCH, MISS, GAP = 2, -1, -1
-RARE = 10  # an n-gram is rare in up to so many times the documents that hold its item's median one
-PASSAGES = "doc_id long, item_id long, start long, passage string, seeds array<long>"
+PASSAGES = "doc_id long, item_id long, start long, passage string"
 
 
 def seeds_of(words: list[str], width: int) -> list[tuple[str, ...]]:
@@ -55,19 +52,16 @@ def aligned(item: list[str], passage: list[str]) -> tuple[float, int, int]:
 
 
 def seed_passages(documents: DataFrame, items: list[tuple[int, list[str]]], width: int) -> DataFrame:
-    """Passages of documents around n-grams of ``items``, with the numbers of the n-grams they hold."""
-    number: dict[tuple[str, ...], int] = {}
+    """Passages of documents around n-grams of ``items``, that they share."""
     holders: dict[tuple[str, ...], list[tuple[int, int, int]]] = defaultdict(list)
     for item_id, words in items:
         for at, seed in enumerate(seeds_of(words, width)):
             holders[seed].append((item_id, at, len(words)))
-    for seed in holders:
-        number[seed] = len(number)
     lengths = sorted({len(s) for s in holders})
-    shared = documents.sparkSession.sparkContext.broadcast((dict(holders), number, lengths))
+    shared = documents.sparkSession.sparkContext.broadcast((dict(holders), lengths))
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        holders, number, lengths = shared.value
+        holders, lengths = shared.value
         vocabulary = {w for s in holders for w in s}
         for b in batches:
             rows = []
@@ -76,13 +70,13 @@ def seed_passages(documents: DataFrame, items: list[tuple[int, list[str]]], widt
                     continue
                 words = WORD.findall(text.lower())
                 known = np.fromiter(map(vocabulary.__contains__, words), bool, len(words))
-                near: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+                near: dict[int, list[tuple[int, int]]] = defaultdict(list)
                 for n in lengths:
                     run = np.convolve(known, np.ones(n, int))[n - 1 : len(known)] if len(known) >= n else np.zeros(0)
                     for i in np.flatnonzero(run == n).tolist():
                         seed = tuple(words[i : i + n])
                         for item_id, at, size in holders.get(seed, ()):
-                            near[item_id].append((i - at, size, number[seed]))
+                            near[item_id].append((i - at, size))
                 if not near:
                     continue
                 spans = [m.span() for m in WORD.finditer(text)]
@@ -95,9 +89,9 @@ def seed_passages(documents: DataFrame, items: list[tuple[int, list[str]]], widt
                             continue
                         size = group[0][1]
                         lo, hi = max(0, group[0][0] - size // 4), min(len(spans), group[-1][0] + size + size // 4 + 1)
-                        rows.append((doc_id, item_id, spans[lo][0], text[spans[lo][0] : spans[hi - 1][1]], sorted({h[2] for h in group})))
+                        rows.append((doc_id, item_id, spans[lo][0], text[spans[lo][0] : spans[hi - 1][1]]))
                         group = [hit]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "passage", "seeds"])
+            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "passage"])
 
     return documents.select("doc_id", "text").mapInPandas(each, PASSAGES)
 
@@ -107,9 +101,7 @@ def leaked_items(documents: DataFrame, items: DataFrame, width: int = 5, least_s
 
     ``documents`` has doc_id and text, ``items`` item_id and text.  The score is the
     alignment's share of a perfect one; passages under ``least_score`` are left out.
-    An n-gram is rare if at most RARE times as many documents hold it as hold the
-    item's median one, so items that very many documents copy keep their seeds.  Null or wordless texts
-    and rows without an id match nothing; clean documents have no row.  Repeated
+    Null or wordless texts and rows without an id match nothing; clean documents have no row.  Repeated
     documents or items give one row per distinct passage.
 
     The items are looked up in blocks of ``block_chars`` characters, each of which is
@@ -120,19 +112,14 @@ def leaked_items(documents: DataFrame, items: DataFrame, width: int = 5, least_s
     out = None
     for k in range(blocks):
         block = [(r["item_id"], WORD.findall(r["text"].lower())) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()]
-        found = rare_and_aligned(stored(seed_passages(documents, block, width), "passages"), items, least_score)
+        found = well_aligned(stored(seed_passages(documents, block, width), "passages"), items, least_score)
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def rare_and_aligned(passages: DataFrame, items: DataFrame, least_score: float) -> DataFrame:
-    """Keep passages with a rare n-gram, and align them."""
-    seeds = passages.select("doc_id", "item_id", F.explode("seeds").alias("seed"))
-    frequency = seeds.select("doc_id", "seed").distinct().groupBy("seed").agg(F.count("*").alias("documents"))
-    of_item = seeds.select("item_id", "seed").distinct().join(frequency, "seed")
-    median = of_item.groupBy("item_id").agg(F.percentile("documents", 0.5).alias("median"))
-    rare = of_item.join(median, "item_id").where(F.col("documents") <= RARE * F.col("median")).groupBy("item_id").agg(F.collect_set("seed").alias("rare"))  # as many as the item has words, at most
-    asked = passages.join(rare, "item_id").where(F.arrays_overlap("seeds", "rare")).drop("rare", "seeds").join(items, "item_id")
+def well_aligned(passages: DataFrame, items: DataFrame, least_score: float) -> DataFrame:
+    """Align every passage to its item, however many documents share its n-grams."""
+    asked = passages.join(items, "item_id")
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

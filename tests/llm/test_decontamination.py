@@ -28,6 +28,14 @@ def test_finds_copies_and_edited_copies_only(spark, odd_documents):
     assert decontamination.leaked_items(docs, benchmark.where("false")).count() == 0
 
 
+def test_finds_an_edited_copy_that_many_documents_hold(spark):
+    item = [f"w{i}" for i in range(30)]
+    edited = " ".join("changed" if i % 7 == 6 else w for i, w in enumerate(item))
+    docs = [(0, " ".join(item))] + [(1 + k, f"{k} {edited}") for k in range(40)]
+    found = decontamination.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(41))
+
+
 def slow_score(a, b):
     best, last = 0, [0] * (len(b) + 1)
     for x in a:
