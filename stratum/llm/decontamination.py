@@ -23,6 +23,11 @@ MATCH, MISS, GAP = 2, -1, -1
 PASSAGES = "doc_id long, item_id long, start long, passage string"
 
 
+def words_of(text: str) -> list[str]:
+    """The words in lower case, one for each match in ``text``: lower-casing the text first would split words such as "İstanbul"."""
+    return [w.lower() for w in WORD.findall(text)]
+
+
 def seeds_of(words: list[str], width: int) -> list[tuple[str, ...]]:
     """All n-grams of ``width`` words; a shorter item is one n-gram."""
     return [tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))] if words else []
@@ -68,7 +73,7 @@ def seed_passages(documents: DataFrame, items: list[tuple[int, list[str]]], widt
             for doc_id, text in zip(b["doc_id"], b["text"]):
                 if text is None or pd.isna(doc_id):
                     continue
-                words = WORD.findall(text.lower())
+                words = words_of(text)
                 known = np.fromiter(map(vocabulary.__contains__, words), bool, len(words))
                 near: dict[int, list[tuple[int, int]]] = defaultdict(list)
                 for n in lengths:
@@ -111,7 +116,7 @@ def leaked_items(documents: DataFrame, items: DataFrame, width: int = 5, least_s
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
     out = None
     for k in range(blocks):
-        block = [(r["item_id"], WORD.findall(r["text"].lower())) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()]
+        block = [(r["item_id"], words_of(r["text"])) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()]
         found = well_aligned(stored(seed_passages(documents, block, width), "passages"), items, least_score)
         out = found if out is None else out.unionByName(found)
     return out
@@ -126,7 +131,7 @@ def well_aligned(passages: DataFrame, items: DataFrame, least_score: float) -> D
             rows = []
             for doc_id, item_id, start, passage, text in zip(b["doc_id"], b["item_id"], b["start"], b["passage"], b["text"]):
                 spans = [(m.group(), *m.span()) for m in WORD.finditer(passage)]
-                item = WORD.findall(text.lower())
+                item = words_of(text)
                 score, first, last = aligned(item, [w.lower() for w, _, _ in spans]) if item and spans else (0.0, 0, 0)
                 if score >= least_score:
                     rows.append((doc_id, item_id, score, start + spans[first][1], start + spans[last - 1][2]))

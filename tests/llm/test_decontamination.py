@@ -36,6 +36,13 @@ def test_finds_an_edited_copy_that_many_documents_hold(spark):
     assert {r.doc_id for r in found.collect()} == set(range(41))
 
 
+def test_places_are_right_after_letters_that_grow_in_lower_case(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = [(0, "İstanbul " * 300 + item), (1, "İ " * 50 + item + " end" * 400)]
+    found = decontamination.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, docs[r.doc_id][1][r.start : r.end], r.score) for r in found.collect()} == {(0, item, 1.0), (1, item, 1.0)}
+
+
 def slow_score(a, b):
     best, last = 0, [0] * (len(b) + 1)
     for x in a:
