@@ -1,26 +1,31 @@
 """Finding benchmark items that leaked into training documents.
 
-Word n-grams of the items are looked up in every document.  A passage that holds one
-of them is aligned to the item with Smith-Waterman, so edited copies still score high.
+An alignment that scores high enough holds so many of an item's words that some of
+them are among its rarest ones, wherever the copy was edited.  Passages of documents
+with a few of these close together are aligned to the item with Smith-Waterman.
+How many documents of the corpus hold a word tells how rare it is; that decides
+the work to do, never the result.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import read_table, stored
+from stratum.llm.tables import read_table
 
 WORD = re.compile(r"\w+")
 MATCH, MISS, GAP = 2, -1, -1
-PASSAGES = "doc_id long, item_id long, start long, passage string"
+SEEDS = 4  # rare words of an item that a passage must hold; fewer for items that short
+FOUND = "doc_id long, item_id long, score double, start long, end long"
 
 
 def words_of(text: str) -> list[str]:
@@ -28,11 +33,6 @@ def words_of(text: str) -> list[str]:
     return [w.lower() for w in WORD.findall(text)]
 
 
-def seeds_of(words: list[str], width: int) -> list[tuple[str, ...]]:
-    """All n-grams of ``width`` words; a shorter item is one n-gram."""
-    return [tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))] if words else []
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """Best local alignment score of two word sequences and the end of the aligned part of ``passage``."""
     row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
@@ -56,88 +56,168 @@ def aligned(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     return best / (MATCH * len(item)), end - back, end
 
 
-def seed_passages(documents: DataFrame, items: list[tuple[int, list[str]]], width: int) -> DataFrame:
-    """Passages of documents around n-grams of ``items``, that they share."""
-    holders: dict[tuple[str, ...], list[tuple[int, int, int]]] = defaultdict(list)
-    for item_id, words in items:
-        for at, seed in enumerate(seeds_of(words, width)):
-            holders[seed].append((item_id, at, len(words)))
-    lengths = sorted({len(s) for s in holders})
-    shared = documents.sparkSession.sparkContext.broadcast((dict(holders), lengths))
+@dataclass
+class Item:
+    """A benchmark item, the fewest of its words that a copy holds, and the most words that a copy is long."""
+
+    item_id: int
+    words: list[str]
+    least: int
+    reach: int
+
+
+def item_of(item_id: int, text: str, least_score: float) -> Item:
+    """Each word that a copy lacks or adds costs a point, and each it holds gives two: that bounds both numbers."""
+    words = words_of(text)
+    n = len(words)
+    least = min(n, max(math.ceil(least_score * n - 1e-9), 2))
+    return Item(item_id, words, least, n + math.floor(MATCH * n * (1 - least_score) + 1e-9))
+
+
+def common_words(item: list[str], passage: list[str]) -> int:
+    """Length of the longest common subsequence, with one bit for each word of the item."""
+    places: dict[str, int] = defaultdict(int)
+    for i, word in enumerate(item):
+        places[word] |= 1 << i
+    every = (1 << len(item)) - 1
+    free = every
+    for word in passage:
+        if word in places:
+            hit = free & places[word]
+            free = (free + hit | free - hit) & every
+    return len(item) - free.bit_count()
+
+
+def copies(item: Item, words: list[str], least_score: float) -> Iterator[tuple[float, int, int]]:
+    """Score, first and last + 1 word of each copy in ``words``, best first; long texts are read in overlapping parts."""
+    at = 0
+    while True:
+        end = min(at + 8 * item.reach, len(words))
+        last_start = end if end == len(words) else end - item.reach  # later copies may be cut off here
+        following, parts = last_start, [(at, end)]
+        while parts:
+            lo, hi = parts.pop()
+            if hi - lo < item.least or common_words(item.words, words[lo:hi]) < item.least:
+                continue
+            score, first, last = aligned(item.words, words[lo:hi])
+            if score < least_score or last - first < item.least:
+                continue
+            if lo + first <= last_start:
+                yield score, lo + first, lo + last
+                following = max(following, lo + last)
+            parts += [(lo, lo + first), (lo + last, hi)]
+        if end == len(words):
+            return
+        at = following
+
+
+def word_frequencies(documents: DataFrame, words: set[str]) -> dict[str, int]:
+    """In how many documents each of ``words`` stands."""
+    shared = documents.sparkSession.sparkContext.broadcast(words)
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        holders, lengths = shared.value
-        vocabulary = {w for s in holders for w in s}
+        known, count = shared.value, Counter()
         for b in batches:
-            rows = []
-            for doc_id, text in zip(b["doc_id"], b["text"]):
-                if text is None or pd.isna(doc_id):
-                    continue
-                words = words_of(text)
-                known = np.fromiter(map(vocabulary.__contains__, words), bool, len(words))
-                near: dict[int, list[tuple[int, int]]] = defaultdict(list)
-                for n in lengths:
-                    run = np.convolve(known, np.ones(n, int))[n - 1 : len(known)] if len(known) >= n else np.zeros(0)
-                    for i in np.flatnonzero(run == n).tolist():
-                        seed = tuple(words[i : i + n])
-                        for item_id, at, size in holders.get(seed, ()):
-                            near[item_id].append((i - at, size))
-                if not near:
-                    continue
-                spans = [m.span() for m in WORD.finditer(text)]
-                for item_id, hits in near.items():
-                    hits.sort()
-                    group = [hits[0]]
-                    for hit in [*hits[1:], None]:
-                        if hit and hit[0] - group[-1][0] <= hit[1]:
-                            group.append(hit)
-                            continue
-                        size = group[0][1]
-                        lo, hi = max(0, group[0][0] - size // 4), min(len(spans), group[-1][0] + size + size // 4 + 1)
-                        rows.append((doc_id, item_id, spans[lo][0], text[spans[lo][0] : spans[hi - 1][1]]))
-                        group = [hit]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "passage"])
-
-    return documents.select("doc_id", "text").mapInPandas(each, PASSAGES)
-
-
-def leaked_items(documents: DataFrame, items: DataFrame, width: int = 5, least_score: float = 0.5, block_chars: int = 16_000_000) -> DataFrame:
+            for text in b["text"].dropna():
+                count.update(known.intersection(words_of(text)))
+        yield pd.DataFrame(count.items(), columns=["word", "documents"])
+
+    # At most one row for each word of the items, which are in memory already.
+    return {r["word"]: r["n"] for r in documents.select("text").mapInPandas(each, "word string, documents long").groupBy("word").agg(F.sum("documents").alias("n")).collect()}
+
+
+@dataclass
+class RareWords:
+    """For each rare word's number, the items (by position) that it is a seed of: ``items[starts[w]:starts[w + 1]]``."""
+
+    number: dict[str, int]
+    starts: np.ndarray
+    items: np.ndarray
+    seeds: np.ndarray  # how many an item's copies hold at least
+
+
+def rare_words(items: list[Item], frequency: dict[str, int]) -> RareWords:
+    """Of n words of which a copy holds m, any n - m + k have k in the copy: take the rarest."""
+    seeds = np.array([min(SEEDS, i.least) for i in items], np.int64)
+    number: dict[str, int] = {}
+    pairs = set()
+    for at, item in enumerate(items):
+        rarest = sorted(item.words, key=lambda w: (frequency.get(w, 0), w))[: len(item.words) - item.least + int(seeds[at])]
+        pairs.update((number.setdefault(w, len(number)), at) for w in rarest)
+    words, holders = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
+    return RareWords(number, np.searchsorted(words, np.arange(len(number) + 1)), holders, seeds)
+
+
+def near_seeds(words: list[str], rare: RareWords, reach: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Item (by position), first and last + 1 word of each stretch that can hold a copy."""
+    codes = np.fromiter((rare.number.get(w, -1) for w in words), np.int64, len(words))
+    places = np.flatnonzero(codes >= 0)
+    codes = codes[places]
+    sizes = rare.starts[codes + 1] - rare.starts[codes]
+    within = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
+    item, place = rare.items[np.repeat(rare.starts[codes], sizes) + within], np.repeat(places, sizes)
+    order = np.argsort(item, kind="stable")
+    item, place = item[order], place[order]
+    other = np.arange(len(item)) + rare.seeds[item] - 1  # the hit that completes the seeds
+    inside = np.flatnonzero(other < len(item))
+    other = other[inside]
+    good = (item[other] == item[inside]) & (place[other] - place[inside] < reach[item[inside]])
+    open_item, lo, hi = -1, 0, 0
+    for i, first, last in zip(item[inside[good]].tolist(), place[inside[good]].tolist(), place[other[good]].tolist()):
+        start, end = max(0, last - int(reach[i]) + 1), min(len(words), first + int(reach[i]))
+        if i == open_item and start <= hi:
+            hi = end
+            continue
+        if open_item >= 0:
+            yield open_item, lo, hi
+        open_item, lo, hi = i, start, end
+    if open_item >= 0:
+        yield open_item, lo, hi
+
+
+def leaked_items(documents: DataFrame, items: DataFrame, least_score: float = 0.5, block_chars: int = 16_000_000) -> DataFrame:
     """doc_id, item_id, score, start and end (character offsets) of each passage that copies an item, in edited form too.
 
     ``documents`` has doc_id and text, ``items`` item_id and text.  The score is the
-    alignment's share of a perfect one; passages under ``least_score`` are left out.
-    Null or wordless texts and rows without an id match nothing; clean documents have no row.  Repeated
-    documents or items give one row per distinct passage.
+    alignment's share of a perfect one; passages under ``least_score`` are left out,
+    as are single words of longer items.  Null or wordless texts and rows without an
+    id match nothing; clean documents have no row.  Repeated documents or items give
+    one row per distinct passage.
 
     The items are looked up in blocks of ``block_chars`` characters, each of which is
-    broadcast; the documents are read once per block.
+    broadcast; the documents are read twice per block.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
+    documents = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars))
     out = None
     for k in range(blocks):
-        block = [(r["item_id"], words_of(r["text"])) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()]
-        found = well_aligned(stored(seed_passages(documents, block, width), "passages"), items, least_score)
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()
+        block = [i for r in rows if (i := item_of(r["item_id"], r["text"], least_score)).words]
+        found = copies_of(documents, block, least_score)
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def well_aligned(passages: DataFrame, items: DataFrame, least_score: float) -> DataFrame:
-    """Align every passage to its item, however many documents share its n-grams."""
-    asked = passages.join(items, "item_id")
+def copies_of(documents: DataFrame, items: list[Item], least_score: float) -> DataFrame:
+    """Rows of FOUND for all copies of ``items``."""
+    rare = rare_words(items, word_frequencies(documents, {w for i in items for w in i.words}))
+    shared = documents.sparkSession.sparkContext.broadcast((items, rare))
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        items, rare = shared.value
+        reach = np.array([i.reach for i in items], np.int64)
         for b in batches:
             rows = []
-            for doc_id, item_id, start, passage, text in zip(b["doc_id"], b["item_id"], b["start"], b["passage"], b["text"]):
-                spans = [(m.group(), *m.span()) for m in WORD.finditer(passage)]
-                item = words_of(text)
-                score, first, last = aligned(item, [w.lower() for w, _, _ in spans]) if item and spans else (0.0, 0, 0)
-                if score >= least_score:
-                    rows.append((doc_id, item_id, score, start + spans[first][1], start + spans[last - 1][2]))
+            for doc_id, text in zip(b["doc_id"], b["text"]):
+                words, spans = words_of(text), None
+                for i, lo, hi in near_seeds(words, rare, reach):
+                    for score, first, last in copies(items[i], words[lo:hi], least_score):
+                        spans = spans or [m.span() for m in WORD.finditer(text)]
+                        rows.append((doc_id, items[i].item_id, score, spans[lo + first][0], spans[lo + last - 1][1]))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "start", "end"])
 
-    return asked.select("doc_id", "item_id", "start", "passage", "text").mapInPandas(each, "doc_id long, item_id long, score double, start long, end long").distinct()
+    return documents.mapInPandas(each, FOUND).distinct()
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

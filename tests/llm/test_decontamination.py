@@ -43,6 +43,25 @@ def test_places_are_right_after_letters_that_grow_in_lower_case(spark):
     assert {(r.doc_id, docs[r.doc_id][1][r.start : r.end], r.score) for r in found.collect()} == {(0, item, 1.0), (1, item, 1.0)}
 
 
+def test_finds_every_copy_that_scores_enough(spark):
+    rng = random.Random(3)
+    items = [(k, [f"i{k}w{i}" if i % 2 else rng.choice(["the", "of", "and"]) for i in range(n)]) for k, n in enumerate([30, 30, 30, 30, 4, 3])]
+    edit = lambda words, every: ["changed" if i % every == every - 1 else w for i, w in enumerate(words)]
+    spread = [w for word in items[3][1] for w in (word, "more")]
+    texts = [edit(items[0][1], 5), edit(items[1][1], 4), edit(items[2][1], 3), spread, edit(items[4][1], 3), edit(items[5][1], 2)]
+    docs = [(k, " ".join(["before"] * 50 + t + ["after"] * 50 + t)) for k, t in enumerate(texts)]
+    found = decontamination.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(k, " ".join(w)) for k, w in items], "item_id long, text string")).collect()
+    own = [r for r in found if r.doc_id == r.item_id]
+    assert sorted(r.doc_id for r in own) == [k for k in range(6) for _ in "ab"]
+    assert all(r.score >= 0.5 for r in found)
+
+
+def test_finds_each_of_many_copies_in_one_document():
+    item = decontamination.item_of(1, " ".join(f"w{i}" for i in range(12)), 0.5)
+    words = (item.words + ["between"] * 3) * 50
+    assert sorted(decontamination.copies(item, words, 0.5)) == [(1.0, 15 * k, 15 * k + 12) for k in range(50)]
+
+
 def slow_score(a, b):
     best, last = 0, [0] * (len(b) + 1)
     for x in a:
