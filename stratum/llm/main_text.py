@@ -1,8 +1,8 @@
 """Main text of web pages, by agreement among the pages of a host.
 
 Each page's containers are scored by the text they hold outside links and
-boilerplate.  A page votes for the path of its best container; paths are made of
-tags and classes without numbers, so pages of one template share them.  Spark adds
+boilerplate.  A page votes for the path of its best container, widened until it
+holds the rest of the article; paths are made of tags and classes without numbers, so pages of one template share them.  Spark adds
 the votes per host, and every page is read again with its host's winning path.
 """
 
@@ -117,7 +117,7 @@ def read_page(html: str | None) -> Page:
 
 
 def best_path(page: Page) -> tuple[str, float]:
-    """Path and score of the container with the most text of its own; half of that of an inner container counts for the outer one."""
+    """Path and score of the container with the most text of its own, widened to the other text; half of that of an inner container counts for the outer one."""
     own: dict[int, float] = defaultdict(float)
     for text, linked, container in page.blocks:
         own[container] += max(0, len(text) - 2 * linked)
@@ -127,7 +127,28 @@ def best_path(page: Page) -> tuple[str, float]:
     by_path: dict[str, float] = defaultdict(float)
     for i, score in total.items():
         by_path[page.paths[i]] += score
-    return max(by_path.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+    path, score = max(by_path.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+    return widened(page, path, page_wide=True), score
+
+
+def widened(page: Page, path: str, page_wide: bool) -> str:
+    """Path of the nearest container around ``path`` that also holds all other text of the outermost article or main element.
+
+    Outside such elements it is all other text of the page if ``page_wide``, and else ``path`` stays.
+    """
+    under = [0] * len(page.paths)
+    for text, linked, container in page.blocks:
+        under[container] += len(text) > 2 * linked
+    for i in range(len(page.paths) - 1, 0, -1):
+        under[page.parents[i]] += under[i]
+    around = [max((i for i, p in enumerate(page.paths) if p == path), key=under.__getitem__, default=0)]
+    if page.paths[around[0]] != path:
+        return path
+    while around[-1]:
+        around.append(page.parents[around[-1]])
+    articles = [i for i in around if page.paths[i].rpartition("/")[2].partition(".")[0] in ("article", "main")]
+    outermost = articles[-1] if articles else 0 if page_wide else around[0]
+    return page.paths[next(i for i in around if under[i] == under[outermost])]
 
 
 def text_under(page: Page, path: str) -> str:
@@ -159,7 +180,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
             texts = []
             for html, path in zip(b["html"], b["path"]):
                 page = read_page(html)
-                texts.append((path and text_under(page, path)) or text_under(page, best_path(page)[0]))
+                texts.append((path and text_under(page, widened(page, path, page_wide=False))) or text_under(page, best_path(page)[0]))
             yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts})
 
     return known.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInPandas(extract, "page_id long, url string, text string")

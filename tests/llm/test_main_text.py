@@ -23,6 +23,29 @@ def test_pages_of_a_host_agree(spark):
     assert main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string").where("false")).count() == 0
 
 
+LONG = "many words " * 40 + "end"
+
+
+@pytest.mark.parametrize(
+    "article",
+    [
+        "<article><h1>Title</h1><p>Lead</p><section><p>%s</p></section><section><p>%s</p></section></article>",
+        "<div class=story><div class=title><h1>Title</h1></div><div class=lead>Lead</div><div class=text><p>%s<p>%s</div></div>",
+        "<main><h1>Title</h1><p>Lead</p><table><tr><td>%s</td><td>%s</td></tr></table></main>",
+        "<main><div><h1>Title</h1>Lead</div><article><p>%s</p><p>%s</p></article></main>",
+    ],
+)
+def test_nested_and_neighbouring_containers_stay_whole(spark, article):
+    html = "<body><nav>Menu</nav><div><a href=x>Other pages</a></div>" + article % (LONG, LONG) + "<footer>End</footer>"
+    pages = spark.createDataFrame([(i, "http://a.example/", html) for i in range(3)], "page_id long, url string, html string")
+    assert {" ".join(r.text.split()) for r in main_text.main_texts(pages).collect()} == {f"Title Lead {LONG} {LONG}"}
+
+
+def test_an_article_is_whole_where_other_pages_have_one_container():
+    page = main_text.read_page(f"<article><h1>Title</h1><section>{LONG}</section></article>")
+    assert main_text.widened(page, "/article/section", page_wide=False) == "/article"
+
+
 @pytest.mark.parametrize("html", ["<" * 5000, "<a " + "x='" * 3000, "<div>" * 3000 + "deep", "<!-- open", "<script>open", "</p></div>x", "&#0;&#xFFFFFFFF;&nope;"])
 def test_broken_markup_is_read(html):
     page = main_text.read_page(html)
