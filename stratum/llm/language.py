@@ -53,11 +53,12 @@ class LanguageModel:
         return e / e.sum(axis=1, keepdims=True)
 
 
-def train(shares: np.ndarray, labels: list[str], epochs: int = 25, batch: int = 32, rate: float = 0.5, accuracy: float = 0.98, seed: int = 0) -> LanguageModel:
+def train(shares: np.ndarray, labels: list[str], epochs: int = 25, batch: int = 32, rate: float = 0.5, kept: float = 0.99, seed: int = 0) -> LanguageModel:
     """Fit on four fifths of the rows; calibrate temperature and rejection on the rest.
 
-    A prediction is rejected under the lowest score above which ``accuracy`` of the
-    calibration rows are right.
+    A prediction is rejected under the score that ``kept`` of the rightly predicted
+    calibration rows reach.  So texts unlike all those learned are rejected however good
+    the model is, and wrong labels don't raise the limit for clean texts.
     """
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
@@ -86,9 +87,8 @@ def train(shares: np.ndarray, labels: list[str], epochs: int = 25, batch: int =
 
         m.temperature = min(np.geomspace(0.25, 8, 41), key=loss)
         p = m.scores(shares[held])
-        good = (p.argmax(1) == right)[by := np.argsort(p.max(1))]
-        enough = np.flatnonzero(good[::-1].cumsum()[::-1] / np.arange(len(good), 0, -1) >= accuracy)
-        m.least_score = float(p.max(1)[by][enough[0]]) if len(enough) and enough[0] else 0.0 if len(enough) else 1.0
+        good = p.max(1)[p.argmax(1) == right]
+        m.least_score = float(np.quantile(good, 1 - kept, method="lower")) if len(good) else 1.0
     return m
 
 

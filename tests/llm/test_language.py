@@ -26,6 +26,18 @@ def test_held_out_accuracy_and_unknown_texts(spark, odd_documents):
         assert (r.lang_pred != "und") == letters and 0 <= r.score <= 1 and (letters or not r.accepted)
 
 
+def test_rejects_an_unlearned_language_and_keeps_clean_texts_despite_wrong_labels(spark):
+    schema, rng = "doc_id long, text string, lang string", random.Random(4)
+    clean = spark.createDataFrame(rows(2, 300), schema)
+    # Made up: words of a fourth language that is not in the training rows.
+    other = spark.createDataFrame([(i, " ".join("".join(rng.choices(["zhu", "qi", "wbl", "yy"], k=3)) for _ in range(20)), "dd") for i in range(200)], schema)
+    for wrong in (0, 0.06):
+        labelled = [(i, t, rng.choice(list(PARTS)) if rng.random() < wrong else lang) for i, t, lang in rows(1, 1000)]
+        model = language.fit_languages(spark.createDataFrame(labelled, schema))
+        accepted = lambda df: language.detect_languages(df, model).where("accepted").count()
+        assert accepted(clean) >= 285 and accepted(other) <= 40
+
+
 def test_without_labels_or_rows(spark, no_documents, odd_documents):
     assert language.fit_languages(no_documents) is None
     assert {r.lang_pred for r in language.detect_languages(odd_documents, None).collect()} == {"und"}
