@@ -21,9 +21,11 @@ from base64 import b32encode
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import pandas as pd
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,26 +146,26 @@ def build_index(captures: DataFrame, folder: str, block_lines: int = 3000, direc
     lines = max(block_lines, math.ceil(captures.count() / directory_entries))
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting = None
+        waiting, part, number = None, TaskContext.get().partitionId(), count()
         for b in batches:
             waiting = b if waiting is None else pd.concat([waiting, b])
             while len(waiting) >= lines:
-                yield block(waiting.iloc[:lines])
+                yield block(waiting.iloc[:lines], part, next(number))
                 waiting = waiting.iloc[lines:]
         if waiting is not None and len(waiting):
-            yield block(waiting)
+            yield block(waiting, part, next(number))
 
-    def block(rows: pd.DataFrame) -> pd.DataFrame:
+    def block(rows: pd.DataFrame, part: int, number: int) -> pd.DataFrame:
         text = "\n".join("\t".join(map(str, r)) for r in rows.itertuples(index=False))
-        return pd.DataFrame({"first": [rows["key"].iloc[0][:KEY_CHARS]], "name": [uuid.uuid4().hex], "lines": [zlib.compress(text.encode("utf-8", "surrogatepass"))]})
+        return pd.DataFrame({"first": [rows["key"].iloc[0][:KEY_CHARS]], "part": [part], "number": [number], "lines": [zlib.compress(text.encode("utf-8", "surrogatepass"))]})
 
     order = ["key", "file", "offset"]
     clean = captures.withColumn("key", F.translate("key", "\t\n", "  "))
-    blocks = stored(clean.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "file", "offset", "length").mapInPandas(compress, "first string, name string, lines binary"), "capture-blocks")
-    # Directory: one short row per block.
-    directory = sorted((r["first"], r["name"]) for r in blocks.select("first", "name").collect())
-    numbers = spark.createDataFrame([(name, i) for i, (_, name) in enumerate(directory)], "name string, block int")
-    return CaptureIndex(folder, blocks.join(numbers, "name").select("block", "lines"), [k for k, _ in directory])
+    blocks = stored(clean.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "file", "offset", "length").mapInPandas(compress, "first string, part int, number int, lines binary"), "capture-blocks")
+    # Directory: one short row per block.  Blocks with the same first key stay in the order of their lines, so the next key is in the last of them.
+    directory = sorted(tuple(r) for r in blocks.select("first", "part", "number").collect())
+    numbers = spark.createDataFrame([(part, number, i) for i, (_, part, number) in enumerate(directory)], "part int, number int, block int")
+    return CaptureIndex(folder, blocks.join(numbers, ["part", "number"]).select("block", "lines"), [k for k, _, _ in directory])
 
 
 def read_captures(index: CaptureIndex, urls: DataFrame) -> DataFrame:

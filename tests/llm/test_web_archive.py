@@ -34,6 +34,14 @@ def test_round_trip_and_lookup(spark, scratch):
         assert sorted(r.page_id for r in one) == [1, 6, 6]
 
 
+def test_finds_keys_after_one_that_fills_several_blocks(spark, scratch):
+    urls = [f"http://a.example/{k:02}{end}" for k in range(20) for end in ["/often"] * 7 + ["/once"]]
+    captures = w.write_archive(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "url as html"), scratch)
+    index = w.build_index(captures, scratch, block_lines=2)
+    once = [(u,) for u in urls if u.endswith("once")]
+    assert sorted(r.url for r in w.read_captures(index, spark.createDataFrame(once[::2], "url string")).collect()) == [u for u, in once[::2]]
+
+
 def test_no_pages(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     index = w.build_index(w.write_archive(pages, scratch), scratch)
