@@ -49,14 +49,17 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
 
 def search_shard(ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int) -> pd.DataFrame:
     """Each query's k best of the shard that reach ``floor``; ties go to the smaller id, a query's own id is no candidate."""
-    # Of equal vectors only the k + 1 smallest ids can be among k results, one of which may be the query's own.
+    # Of equal vectors only the k + 1 smallest ids can be among k results, one of which may be the query's own; of each, only k rows.
     by_id = np.argsort(ids, kind="stable")
     ids, points = ids[by_id], points[by_id]
     _, same = np.unique(points, axis=0, return_inverse=True)
     grouped = np.argsort(same.ravel(), kind="stable")
-    starts = np.flatnonzero(np.r_[True, np.diff(same.ravel()[grouped]) != 0])
-    place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.r_[starts, len(ids)]))
-    keep = grouped[place <= k]
+    new_vector = np.r_[True, np.diff(same.ravel()[grouped]) != 0]
+    new_id = new_vector | np.r_[True, np.diff(ids[grouped]) != 0]
+    at, nth_id = np.arange(len(ids)), new_id.cumsum()
+    earlier_ids = nth_id - nth_id[np.maximum.accumulate(np.where(new_vector, at, 0))]
+    earlier_rows = at - np.maximum.accumulate(np.where(new_id, at, 0))
+    keep = grouped[(earlier_ids <= k) & (earlier_rows < k)]
     ids, points = ids[keep], points[keep]
 
     order, nodes = build_tree(points)

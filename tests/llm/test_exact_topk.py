@@ -31,6 +31,14 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark, monkeypatch):
     assert result(exact_topk.top_k(df, asked, 5, shard_rows=100, block_rows=40)) == want
 
 
+def test_repeated_rows_of_the_query_hide_no_equal_vector(spark):
+    points = [(1, [1.0, 2.0])] * 4 + [(i, [1.0, 2.0]) for i in range(2, 9)] + [(9, [1.0, 1.0])] * 9
+    df = spark.createDataFrame(points, "id long, vector array<double>")
+    assert result(exact_topk.top_k(df, df.where("id in (1, 9)"), 5, shard_rows=1000)) == brute(points, [points[0], points[-1]], 5)
+    found = exact_topk.search_shard(np.array([i for i, _ in points]), np.array([v for _, v in points]), np.array([1]), np.array([[1.0, 2.0]]), np.array([-np.inf]), 5)
+    assert found["vec_id"].tolist() == [2, 3, 4, 5, 6]
+
+
 def test_fewer_candidates_than_asked_and_empty_tables(spark):
     df = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id long, vector array<double>")
     assert result(exact_topk.top_k(df, df, 5)) == {1: [(1, 2, 2)], 2: [(1, 1, 2)]}
