@@ -13,8 +13,24 @@ from stratum.llm import decontamination, language, packing, repeated_text, simha
 from stratum.llm.tables import read_table, stored
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Every distinct row once, with a doc_id that no other row has: the stages join their decisions on it.
+
+    Of different rows with one doc_id, one keeps it.  The others and rows without a
+    doc_id get one from 2**62 on, made from their content, so it is the same in each run.
+    """
+    many = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.where("doc_id is not null").join(many, "doc_id", "left_anti")
+    unclear = docs.join(many, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).distinct().withColumn("_row", F.xxhash64(*docs.columns))
+    keeps = unclear.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_row")).withColumn("_keeps", F.lit(True))
+    new = F.col("_row").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = unclear.join(keeps, ["doc_id", "_row"], "left").withColumn("doc_id", F.when(F.col("_keeps"), F.col("doc_id")).otherwise(new))
+    return single.select(*docs.columns).unionByName(named.select(*docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised with enough certainty."""
+    """Documents whose language is recognised with enough certainty, each under an id of its own."""
+    docs = stored(with_own_ids(docs), "documents")
     judged = language.detect_languages(docs, language.fit_languages(docs))
     return keep(docs, judged.where("accepted").select("doc_id"))
 

@@ -18,3 +18,19 @@ def test_stages_take_odd_and_no_documents(spark, data_dir, odd_documents):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, odd_documents.where("false"), f"{data_dir}/sf0.001").count() == 0
         assert stage(spark, odd_documents, f"{data_dir}/sf0.001").count() > 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    table = spark.read.parquet(f"{root}/documents.parquet")
+    first, second, third, fourth = (r.asDict() for r in table.where("length(text) > 300").orderBy("doc_id").limit(4).collect())
+    changed = [first, second | {"doc_id": first["doc_id"]}, third | {"doc_id": None}, fourth | {"doc_id": None}]
+    rest = table.where(~table.doc_id.isin([r["doc_id"] for r in (first, second, third, fourth)]))
+    docs = rest.unionByName(spark.createDataFrame([tuple(r[c] for c in table.columns) for r in changed + changed[:1]], table.schema))
+    own = corpus_pipeline.with_own_ids(docs)
+    assert own.count() == own.select("doc_id").distinct().count() == docs.distinct().count() and own.where("doc_id is null").count() == 0
+    assert own.where(own.doc_id == first["doc_id"]).count() == 1
+    texts = lambda df: sorted(r.text for r in df.select("text").collect())
+    assert texts(own) == texts(docs.distinct())
+    kept = corpus_pipeline.known_language(spark, docs, root)
+    assert kept.count() == kept.select("doc_id").distinct().count() and kept.where(kept.doc_id >= 1 << 62).count() > 0
