@@ -270,11 +270,15 @@ def group_performance(
     groups: DataFrame, fact: DataFrame, groups_topics: DataFrame, run_time: Column | str, weighting: str = JOINED
 ) -> DataFrame:
     """Per group: activity, attendance, fees, ratings, venues and topics."""
-    m = group_event_measures(fact)
+    return performance_rows(groups, group_event_measures(fact), groups_topics, run_time, weighting)
+
+
+def performance_rows(groups: DataFrame, measures: DataFrame, groups_topics: DataFrame, run_time, weighting: str = JOINED) -> DataFrame:
+    """Group performance from event measures per group."""
     topics = groups_topics.groupBy("group_id").agg(
         F.count("topic_id").alias("n_topics"), C.sorted_distinct_list("topic_name").alias("topic_list")
     )
-    j = groups.join(m, "group_id", "left").join(topics, "group_id", "left")
+    j = groups.join(measures, "group_id", "left").join(topics, "group_id", "left")
     return performance_columns(j, run_time, weighting)
 
 
@@ -371,7 +375,14 @@ def city_stats(
     venues are not additive across groups, so they are counted from distinct
     (group, venue) pairs mapped to cities.
     """
-    wg = weighted_groups(groups, group_event_measures(fact))
+    return city_rows(cities, groups, group_event_measures(fact), fact, run_time, weighting)
+
+
+def city_rows(
+    cities: DataFrame, groups: DataFrame, measures: DataFrame, visits: DataFrame, run_time, weighting: str = JOINED
+) -> DataFrame:
+    """City stats from event measures per group; ``visits`` holds each group's venue ids."""
+    wg = weighted_groups(groups, measures)
     sizes = group_size_measures(weighting)
     ev = event_rollup()
     per_city = wg.where(F.col("city_id").isNotNull()).groupBy("city_id").agg(
@@ -382,7 +393,7 @@ def city_stats(
         sizes["avg_rating"].alias("avg_rating"),
         *[v.alias(k) for k, v in ev.items()],
     )
-    venues = city_venue_counts(groups, fact, "city_id")
+    venues = city_venue_counts(groups, visits, "city_id")
     j = cities.join(per_city, "city_id", "left").join(venues, "city_id", "left")
     return j.select(
         "city_id", "city_name", "state_code", "country_code", "country_name", "latitude", "longitude",
@@ -412,7 +423,12 @@ def category_summary(
     categories: DataFrame, groups: DataFrame, fact: DataFrame, run_time: Column | str, weighting: str = JOINED
 ) -> DataFrame:
     """Per category: reach (groups, cities, countries), group sizes and ratings, events, attendance and fees."""
-    wg = weighted_groups(groups, group_event_measures(fact))
+    return category_rows(categories, groups, group_event_measures(fact), run_time, weighting)
+
+
+def category_rows(categories: DataFrame, groups: DataFrame, measures: DataFrame, run_time, weighting: str = JOINED) -> DataFrame:
+    """Category summary from event measures per group."""
+    wg = weighted_groups(groups, measures)
     sizes = group_size_measures(weighting)
     ev = event_rollup()
     per_cat = wg.where(F.col("category_id").isNotNull()).groupBy("category_id").agg(
@@ -450,7 +466,15 @@ def topic_trends(
     ``total_groups`` counts the bridge's group ids, including groups missing
     from the current-state groups; the other group measures use known groups.
     """
-    wg = weighted_groups(groups, group_event_measures(fact)).withColumn("_known", F.lit(True))
+    return topic_rows(topics, groups_topics, groups, group_event_measures(fact), members_topics, run_time, weighting)
+
+
+def topic_rows(
+    topics: DataFrame, groups_topics: DataFrame, groups: DataFrame, measures: DataFrame,
+    members_topics: DataFrame, run_time, weighting: str = JOINED,
+) -> DataFrame:
+    """Topic trends from event measures per group."""
+    wg = weighted_groups(groups, measures)
     bridge = groups_topics.select("topic_id", "group_id")
     tg = bridge.join(wg, "group_id", "left")
     sizes = group_size_measures(weighting)

@@ -50,14 +50,17 @@ def output_columns(f: Feed) -> list[str]:
     return f.typed_columns + ["row_hash", "loaded_at", "updated_at", "_merge_action"]
 
 
+def with_fingerprint(rows: DataFrame, f: Feed) -> DataFrame:
+    """Add ``row_hash`` over the columns that a merge compares."""
+    types = {fld.name: fld.dataType for fld in rows.schema.fields}
+    return rows.withColumn(
+        "row_hash", row_fingerprint(*[F.col(c) for c in f.tracked], types=[types[c] for c in f.tracked])
+    )
+
+
 def finish(state: DataFrame, f: Feed) -> DataFrame:
     """Add the row fingerprint and put columns in table order."""
-    if not f.bridge:
-        types = {fld.name: fld.dataType for fld in state.schema.fields}
-        state = state.withColumn(
-            "row_hash", row_fingerprint(*[F.col(c) for c in f.tracked], types=[types[c] for c in f.tracked])
-        )
-    return state.select(*output_columns(f))
+    return (state if f.bridge else with_fingerprint(state, f)).select(*output_columns(f))
 
 
 def split_by_keys(stored: DataFrame, keys_df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +70,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def at_once(jobs: dict[str, Callable]) -> dict:
+    """Run independent jobs side by side, so that small ones share the cluster; results by name.
+
+    All jobs end before an error of one is raised.
+    """
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        running = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: job.result() for name, job in running.items()}
+
+
 def local_path(uri: str) -> str:
     """Strip a ``file:`` scheme so local folders can be opened with the standard library."""
     if uri.startswith("file://"):
