@@ -28,13 +28,15 @@ CONTAINERS = set("article main section div body td".split())
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: Words of class and id names that mark what is not part of an article.
 CLUTTER = re.compile(r"(^|[\s_-])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|gdpr|header|menu|masthead|nav|navbar|navigation|newsletter|notices?|outbrain|pagination|popup|modal|promo|promoted|related|replies|respond|share|sharing|sidebar|side-?bar|social|sponsor(ed)?|subscribe|taboola|toolbar|widget)($|[\s_-])", re.I)
+#: Class names that say something else with such a word: what an element has, or the heading of an article or section.
+HARMLESS = re.compile(r"^((has|with|no|is|without|hide|show)-.*|(article|post|entry|section|content|story|chapter)[_-]+header)$", re.I)
 #: Elements that hold whole pages or articles, whatever their names.
 WHOLE = {"html", "body", "article", "main"}
 
 
 #: Comments, declarations, elements without readable text as a whole, and tags; an attribute may hold ">" in quotes.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|title|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|noscript|template|title|textarea|svg|iframe)\b(?:[^>]*[^/>])?>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+>|[^>]*>)""",
     re.S | re.I,
 )
@@ -50,9 +52,14 @@ class Page:
     parents: list[int] = field(default_factory=lambda: [0])
 
 
-def read_page(html: str | None) -> Page:
-    """Text blocks outside clutter, with the containers they stand in.  Broken markup never fails; missing end tags are inferred."""
+def read_page(html: str | None, spared: frozenset[int] = frozenset()) -> Page:
+    """Text blocks outside clutter, with the containers they stand in.  Broken markup never fails; missing end tags are inferred.
+
+    An element that looks like clutter by its name, but has an article or main heading and most of the page's
+    text, is read after all; ``spared`` holds the places of such elements.
+    """
     page, html = Page(), html or ""
+    named: list[list[int]] = []  # clutter by name: place, characters, article elements and main headings
     elements: list[tuple[str, bool, int]] = []  # open ones: tag, clutter, container
     words: list[str] = []
     hidden = links = linked = at = 0
@@ -80,6 +87,8 @@ def read_page(html: str | None) -> Page:
         if text and not hidden:
             words.append(unescape(text) if "&" in text else text)
             linked += len(text) if links else 0
+        elif text and named and hidden == 1:
+            named[-1][1] += len(text)
 
     for m in MARKUP.finditer(html):
         data(html[at : m.start()])
@@ -101,7 +110,15 @@ def read_page(html: str | None) -> Page:
             if tag in VOID:
                 continue
             names = {k.lower(): v.strip("\"'") for k, v in NAMES.findall(rest)} if len(rest) > 1 else {}
-            clutter = tag in SILENT or bool(names) and tag not in WHOLE and bool(CLUTTER.search(" ".join(names.values())))
+            if tag in SILENT and rest.endswith("/>"):
+                continue
+            clutter = tag in SILENT and not (tag == "header" and any(e[0] in ("article", "main") for e in elements))
+            if names and not clutter and tag not in WHOLE and m.start() not in spared:
+                clutter = bool(CLUTTER.search(" ".join(n for v in names.values() for n in v.split() if not HARMLESS.match(n))))
+                if clutter and not hidden:
+                    named.append([m.start(), 0, 0])
+            if named and hidden == 1:
+                named[-1][2] += tag in ("article", "main", "h1")
             container = elements[-1][2] if elements else 0
             if tag in CONTAINERS:
                 kinds = {re.sub(r"\d+", "", c) for c in names.get("class", "").lower().split()}
@@ -113,7 +130,9 @@ def read_page(html: str | None) -> Page:
             links += tag == "a"
     data(html[at:])
     flush()
-    return page
+    shown = sum(len(text) for text, _, _ in page.blocks)
+    large = {place for place, size, headed in named if headed and size > shown}
+    return read_page(html, spared | large) if large else page
 
 
 def best_path(page: Page) -> tuple[str, float]:

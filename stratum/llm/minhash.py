@@ -7,8 +7,8 @@ agree in a whole band are candidates.  At a similarity of 0.8, 32 bands of 4 coo
 a pair once in 20 million times.
 
 Links are then confirmed on the full shingle sets, in two steps that never build all pairs of a large group:
-each text first meets one hub, the text that shares most bands around it; only pairs that this leaves in
-different groups are compared by their signatures and, if these are close, by their sets.
+each text first meets one hub, the text that shares most bands around it; then texts of a band that
+this left in different groups are compared by their signatures and, if these are close, by their sets.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from stratum.llm.components import connected_components
 from stratum.llm.tables import read_table, stored
 
 COORDINATES, BAND = 128, 4
-#: Share of equal coordinates below which a pair isn't compared exactly: over five standard deviations under 0.8.
-LIKELY = 0.6
+#: Share of equal coordinates below which a pair isn't compared exactly.  Of pairs with a similarity of just 0.8, one in
+#: 2,500 falls below; of those with 0.85, one in 20 million.
+LIKELY = 0.68
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
@@ -117,30 +118,49 @@ def confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int, at_on
     return sorted_rows.withColumn("b", F.col("b").cast("string")).mapInPandas(compare, "a long, b long")
 
 
-def likely_pairs(bands: DataFrame, nodes: DataFrame, cell_rows: int = 2_000) -> DataFrame:
-    """Pairs of a band that lie in different groups and have close signatures.
+def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width: int, percent: int, cell_rows: int = 1_000) -> DataFrame:
+    """Links (a, b) between texts of one band that lie in different groups, enough to join these groups.
 
-    ``bands`` holds band, node and label.  A band of more than ``cell_rows`` texts is dealt into parts, and each pair of
-    its parts is a cell of its own.
+    ``bands`` holds band, its place in the signature, node and label (the group so far).  A band of more than ``cell_rows`` texts is dealt into parts, and each pair of
+    its parts is a cell of its own.  In a cell, pairs with close signatures are compared by their full sets, unless
+    links found before already join their groups.
     """
     mixed = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi")
     parts = F.ceil(F.col("n") / cell_rows).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     cells = F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.xxhash64("band", F.least(own, p), F.greatest(own, p))))
-    dealt = bands.join(mixed, "band").select("node", "label", cells.alias("cell")).join(nodes.select("node", "short", "n_shingles"), "node")
+    dealt = stored(bands.join(mixed, "band").select("node", "label", "place", cells.alias("cell")), "mixed-cells")
+    texts = rows.select("node", "text").join(dealt.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    about = texts.join(nodes.select("node", "short", "n_shingles"), "node")
 
-    def near(cell: pd.DataFrame) -> pd.DataFrame:
+    def links(cell: pd.DataFrame) -> pd.DataFrame:
         prints = np.frombuffer(b"".join(cell["short"]), "<u2").reshape(len(cell), COORDINATES)
-        node, label, size = (cell[c].to_numpy() for c in ("node", "label", "n_shingles"))
-        a, b = [], []
-        for k in range(len(cell) - 1):
-            rest = k + 1 + np.flatnonzero((label[k + 1 :] != label[k]) & (10 * np.minimum(size[k + 1 :], size[k]) >= 6 * np.maximum(size[k + 1 :], size[k])))
-            rest = rest[(prints[rest] == prints[k]).sum(axis=1) >= LIKELY * COORDINATES]
-            a.append(np.minimum(node[rest], node[k]))
-            b.append(np.maximum(node[rest], node[k]))
-        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}) if a else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        node, size, text = cell["node"].to_numpy(), cell["n_shingles"].to_numpy(), cell["text"].tolist()
+        group = cell["label"].to_numpy().copy()
+        place, sets = cell["place"].iloc[0], {}
+        found = []
+
+        def shingles(k: int) -> frozenset:
+            if k not in sets:
+                sets[k] = frozenset(shingle_set(text[k], width).tolist())
+            return sets[k]
 
-    return dealt.groupBy("cell").applyInPandas(near, "a long, b long").distinct()
+        for k in range(len(cell) - 1):
+            after = slice(k + 1, None)
+            fits = 100 * np.minimum(size[after], size[k]) >= percent * np.maximum(size[after], size[k])
+            rest = k + 1 + np.flatnonzero((group[after] != group[k]) & fits)
+            same = prints[rest] == prints[k]
+            here = same.reshape(len(rest), COORDINATES // BAND, BAND).all(axis=2).argmax(axis=1) == place  # other shared bands leave the pair to their first
+            rest, equal = rest[here], same[here].sum(axis=1)
+            for j in rest[np.argsort(-equal)][: (equal >= LIKELY * COORDINATES).sum()].tolist():
+                if group[j] != group[k]:
+                    common = len(shingles(k) & shingles(j))
+                    if 100 * common >= percent * (size[k] + size[j] - common):
+                        found.append((node[k], node[j]))
+                        group[group == group[j]] = group[k]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return dealt.join(about, "node").groupBy("cell").applyInPandas(links, "a long, b long")
 
 
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -153,7 +173,7 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     rows = stored(described(documents, width), "shingled")
     nodes = stored(rows.where("n_shingles > 0").select("node", "n_shingles", "short", "bands").dropDuplicates(["node"]), "distinct-sets")
-    bands = nodes.select("node", F.explode("bands").alias("band"))
+    bands = nodes.select("node", F.posexplode("bands").alias("place", "band"))
     shared = stored(bands.join(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "shared-bands")
 
     reach = shared.groupBy("node").agg(F.sum("n").alias("reach"))
@@ -164,10 +184,8 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     links = stored(confirmed(first, rows, width, percent), "hub-links")
 
     groups = stored(connected_components(links), "hub-groups").withColumnRenamed("component", "label")
-    labelled = shared.select("band", "node").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    second = likely_pairs(stored(labelled, "labelled-bands"), nodes).join(tested, ["a", "b"], "left_anti")
-    links = links.unionByName(confirmed(second, rows, width, percent))
+    labelled = shared.select("band", "place", "node").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    links = links.unionByName(straggler_links(stored(labelled, "labelled-bands"), nodes, rows, width, percent))
 
     reached = stored(connected_components(links), "groups")
     # Components are of sets; their name is the smallest doc_id of any member.

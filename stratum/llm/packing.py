@@ -96,9 +96,13 @@ def plan(histogram: dict[int, int], capacity: int) -> pd.DataFrame:
     for i, size in enumerate(lengths.tolist()):
         while left[i]:
             fits = rooms[size:].argmax() + size
-            if not rooms[fits]:
-                fits = capacity
-                open_bins[fits].append((Counter(), int(left[i])))
+            if not rooms[fits]:  # open as many sequences as these pieces fill, each with all that it can hold
+                each = min(capacity // size, int(left[i]))
+                times = int(left[i]) // each
+                open_bins[capacity - each * size].append((Counter({i: each}), times))
+                rooms[capacity - each * size] = True
+                left[i] -= each * times
+                continue
             n, times = open_bins[fits].pop()
             take = min(times, int(left[i]))
             if times > take and n:

@@ -41,6 +41,22 @@ def test_nested_and_neighbouring_containers_stay_whole(spark, article):
     assert {" ".join(r.text.split()) for r in main_text.main_texts(pages).collect()} == {f"Title Lead {LONG} {LONG}"}
 
 
+@pytest.mark.parametrize(
+    "article",
+    [
+        '<div class="site-content has-sidebar"><h1>Title</h1><p>Lead</p><p>%s</p></div>',
+        '<div class="sidebar-layout"><h1>Title</h1><p>Lead</p><p>%s</p></div>',
+        '<article><header><h1>Title</h1></header><p>Lead</p><p>%s</p></article>',
+        '<div class="text"><h2 class="section-header">Title</h2><svg/><p>Lead</p><p>%s</p></div>',
+        '<article><div class="article-header"><h1>Title</h1></div><svg class="x" /><p>Lead</p><p>%s</p></article>',
+    ],
+)
+def test_names_and_headers_hide_no_article(spark, article):
+    html = '<header class="site-header"><p>Site</p></header><div class="nav">Menu</div>' + article % LONG + '<div class="sidebar"><p>Aside</p></div>'
+    pages = spark.createDataFrame([(1, "http://a.example/", html)], "page_id long, url string, html string")
+    assert main_text.main_texts(pages).first().text == f"Title\n\nLead\n\n{LONG}"
+
+
 def test_an_article_is_whole_where_other_pages_have_one_container():
     page = main_text.read_page(f"<article><h1>Title</h1><section>{LONG}</section></article>")
     assert main_text.widened(page, "/article/section", page_wide=False) == "/article"

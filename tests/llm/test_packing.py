@@ -32,6 +32,11 @@ def test_plan_has_one_place_for_each_piece(histogram):
     assert len(room) <= max(2 * math.ceil(total / 50), 1 if total else 0)
 
 
+def test_short_pieces_share_sequences():
+    for histogram, size, least in (({40: 30}, 2048, 1), ({1: 500}, 2048, 1), ({50: 3, 7: 20}, 100, 3), ({60: 5}, 100, 5)):
+        assert (lambda p: p["sequence"] + p["times"])(packing.plan(histogram, size)).max() == least
+
+
 def check(docs, found, size):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     want, sequences = [], defaultdict(list)
