@@ -118,7 +118,7 @@ def confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int, at_on
     return sorted_rows.withColumn("b", F.col("b").cast("string")).mapInPandas(compare, "a long, b long")
 
 
-def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width: int, percent: int, cell_rows: int = 1_000) -> DataFrame:
+def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width: int, percent: int, cell_rows: int = 1_000, task_rows: int = 5_000) -> DataFrame:
     """Links (a, b) between texts of one band that lie in different groups, enough to join these groups.
 
     ``bands`` holds band, its place in the signature, node and label (the group so far).  A band of more than ``cell_rows`` texts is dealt into parts, and each pair of
@@ -133,19 +133,28 @@ def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width:
     texts = rows.select("node", "text").join(dealt.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
     about = texts.join(nodes.select("node", "short", "n_shingles"), "node")
 
-    def links(cell: pd.DataFrame) -> pd.DataFrame:
-        prints = np.frombuffer(b"".join(cell["short"]), "<u2").reshape(len(cell), COORDINATES)
-        node, size, text = cell["node"].to_numpy(), cell["n_shingles"].to_numpy(), cell["text"].tolist()
-        group = cell["label"].to_numpy().copy()
-        place, sets = cell["place"].iloc[0], {}
-        found = []
+    tasks = max(1, dealt.count() // task_rows)
+
+    def links(task: pd.DataFrame) -> pd.DataFrame:
+        """Many cells are small, so a task gets a number of them."""
+        task = task.sort_values("cell")
+        cell = task["cell"].to_numpy()
+        edges = np.r_[0, 1 + np.flatnonzero(cell[1:] != cell[:-1]), len(cell)]
+        prints = np.frombuffer(b"".join(task["short"]), "<u2").reshape(len(task), COORDINATES)
+        columns = [task[c].to_numpy() for c in ("node", "label", "n_shingles", "text")]
+        found = [pair for lo, hi in zip(edges, edges[1:]) for pair in cell_links(prints[lo:hi], *(c[lo:hi] for c in columns), place=task["place"].iloc[lo])]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    def cell_links(prints: np.ndarray, node: np.ndarray, label: np.ndarray, size: np.ndarray, text: np.ndarray, place: int) -> list[tuple[int, int]]:
+        group, found = label.copy(), []
+        sets: dict[int, frozenset] = {}
 
         def shingles(k: int) -> frozenset:
             if k not in sets:
                 sets[k] = frozenset(shingle_set(text[k], width).tolist())
             return sets[k]
 
-        for k in range(len(cell) - 1):
+        for k in range(len(node) - 1):
             after = slice(k + 1, None)
             fits = 100 * np.minimum(size[after], size[k]) >= percent * np.maximum(size[after], size[k])
             rest = k + 1 + np.flatnonzero((group[after] != group[k]) & fits)
@@ -158,9 +167,10 @@ def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width:
                     if 100 * common >= percent * (size[k] + size[j] - common):
                         found.append((node[k], node[j]))
                         group[group == group[j]] = group[k]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        return found
 
-    return dealt.join(about, "node").groupBy("cell").applyInPandas(links, "a long, b long")
+    dealt = dealt.withColumn("task", F.pmod("cell", F.lit(tasks)))
+    return dealt.join(about, "node").groupBy("task").applyInPandas(links, "a long, b long")
 
 
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
