@@ -13,7 +13,7 @@ frequency.  Only terms that both use need a correction, and these stream from th
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -33,22 +33,25 @@ UNIT = 1_000_000_000
 def postings(documents: DataFrame, block_terms: int = 500_000) -> DataFrame:
     """lang, term, source, n (occurrences) and docs (documents that hold the term), one row per block and term."""
 
-    def spill(block: dict) -> pd.DataFrame:
-        rows = sorted((lang, term, source, n, docs) for (lang, source, term), (n, docs) in block.items())
-        return pd.DataFrame(rows, columns=["lang", "term", "source", "n", "docs"])
+    def spill(uses: dict, held: dict) -> pd.DataFrame:
+        """The block sorted by term; a term's documents are told with one of its sources."""
+        rows = [(lang, term, source, n, held[lang].pop(term, 0)) for (lang, source), terms in uses.items() for term, n in terms.items()]
+        return pd.DataFrame(sorted(rows), columns=["lang", "term", "source", "n", "docs"])
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block: dict = {}
+        uses, held, size = defaultdict(Counter), defaultdict(Counter), 0
         for b in batches:
             for text, lang, source in zip(b["text"], b["lang"], b["source"]):
-                for term, n in Counter(TERM.findall(text.translate(ASCII_LOWER))).items():
-                    had = block.get((lang, source, term), (0, 0))
-                    block[lang, source, term] = had[0] + n, had[1] + 1
-                if len(block) >= block_terms:
-                    yield spill(block)
-                    block = {}
-        if block:
-            yield spill(block)
+                found, own = TERM.findall(text.translate(ASCII_LOWER) if not text.isascii() else text.lower()), uses[lang, source]
+                size -= len(own)
+                own.update(found)
+                size += len(own)
+                held[lang].update(set(found))
+                if size >= block_terms:
+                    yield spill(uses, held)
+                    uses, held, size = defaultdict(Counter), defaultdict(Counter), 0
+        if size:
+            yield spill(uses, held)
 
     filled = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     return filled.mapInPandas(each, "lang string, term string, source string, n long, docs long")
