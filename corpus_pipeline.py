@@ -13,18 +13,27 @@ from stratum.llm import decontamination, language, packing, repeated_text, simha
 from stratum.llm.tables import read_table, stored
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """Every distinct row once, with a doc_id that no other row has: the stages join their decisions on it.
 
     Of different rows with one doc_id, one keeps it.  The others and rows without a
     doc_id get one from 2**62 on, made from their content, so it is the same in each run.
     """
+    row, keeps = unused(docs, "_row"), unused(docs, "_keeps")
     many = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     single = docs.where("doc_id is not null").join(many, "doc_id", "left_anti")
-    unclear = docs.join(many, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).distinct().withColumn("_row", F.xxhash64(*docs.columns))
-    keeps = unclear.where("doc_id is not null").groupBy("doc_id").agg(F.min("_row").alias("_row")).withColumn("_keeps", F.lit(True))
-    new = F.col("_row").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    named = unclear.join(keeps, ["doc_id", "_row"], "left").withColumn("doc_id", F.when(F.col("_keeps"), F.col("doc_id")).otherwise(new))
+    unclear = docs.join(many, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).distinct().withColumn(row, F.xxhash64(*docs.columns))
+    first = unclear.where("doc_id is not null").groupBy("doc_id").agg(F.min(row).alias(row)).withColumn(keeps, F.lit(True))
+    new = F.col(row).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = unclear.join(first, ["doc_id", row], "left").withColumn("doc_id", F.when(F.col(keeps), F.col("doc_id")).otherwise(new))
     return single.select(*docs.columns).unionByName(named.select(*docs.columns))
 
 
@@ -43,11 +52,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def new_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has too.  Bytes of a character that a cut went through go as well."""
+    cut_id, cut_text = unused(docs, "_doc_id"), unused(docs, "_text")
     cut = repeated_text.without_repeats(docs).where(F.size("spans") > 0)
     left = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("�"), F.lit(""))
-    changed = cut.select(F.col("doc_id").alias("_doc_id"), left.alias("_text")).dropDuplicates(["_doc_id"])
-    text = F.when(F.col("_text").isNotNull(), F.col("_text")).otherwise(F.col("text"))
-    joined = docs.join(changed, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("text", text)
+    changed = cut.select(F.col("doc_id").alias(cut_id), left.alias(cut_text)).dropDuplicates([cut_id])
+    text = F.when(F.col(cut_text).isNotNull(), F.col(cut_text)).otherwise(F.col("text"))
+    joined = docs.join(changed, F.col("doc_id") == F.col(cut_id), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)
