@@ -87,6 +87,21 @@ def described(documents: DataFrame, width: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInPandas(each, schema)
 
 
+def texts_of(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """node and text, once for each node in ``asked`` (distinct nodes).
+
+    A bitmap of hashed nodes, of at most 8 MB, drops most other texts before any is sent to another task; an exact join
+    follows.  With very many nodes the bitmap drops fewer, and the join does more.
+    """
+    asked = stored(asked, "asked-nodes")
+    blocks = min(2048, 1 + asked.count() * 16 // 32768)
+    slot = f"pmod(node, {blocks * 32768}L)"
+    bits = asked.groupBy(F.expr(f"{slot} div 32768").alias("block")).agg(F.expr(f"bitmap_construct_agg({slot} % 32768)").alias("bits"))
+    hit = F.expr(f"getbit(cast(conv(hex(substring(bits, cast({slot} % 32768 div 8 as int) + 1, 1)), 16, 10) as int), cast({slot} % 8 as int)) = 1")
+    likely = rows.select("node", "text", F.expr(f"{slot} div 32768").alias("block")).join(F.broadcast(bits), "block").where(hit)
+    return likely.select("node", "text").join(asked, "node", "left_semi").dropDuplicates(["node"])
+
+
 def confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int, at_once: int = 500) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
@@ -96,7 +111,7 @@ def confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int, at_on
     part = F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / at_once)).cast("int").alias("part")
     dealt = pairs.join(pairs.groupBy("a").agg(F.count("*").alias("n")), "a").select("a", "b", part)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stored(rows.select("node", "text").join(asked, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
+    texts = stored(texts_of(rows, asked), "candidate-texts")
     hubs = dealt.select("a", "part").distinct().withColumn("b", F.lit(None).cast("long")).withColumn("node", F.col("a"))
     sent = hubs.unionByName(dealt.withColumn("node", F.col("b"))).join(texts, "node").select("a", "part", "b", "text")
 
@@ -130,7 +145,7 @@ def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width:
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     cells = F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.xxhash64("band", F.least(own, p), F.greatest(own, p))))
     dealt = stored(bands.join(mixed, "band").select("node", "label", "place", cells.alias("cell")), "mixed-cells")
-    texts = rows.select("node", "text").join(dealt.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    texts = texts_of(rows, dealt.select("node").distinct())
     about = texts.join(nodes.select("node", "short", "n_shingles"), "node")
 
     tasks = max(1, dealt.count() // task_rows)
