@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import balanced_sample, read_table
+from stratum.llm.tables import balanced_sample, read_table, with_number_ids, with_text_ids
 
 UNKNOWN = "und"
 BUCKET_BITS = 13
@@ -133,7 +133,7 @@ def detect_languages(documents: DataFrame, model: LanguageModel | None) -> DataF
                     scores[known] = p.max(1)
                 yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": names, "score": scores, "accepted": known & (scores >= (m.least_score if m else 1))})
 
-    return documents.select("doc_id", "text").mapInPandas(each, "doc_id long, lang_pred string, score double, accepted boolean")
+    return with_number_ids(with_text_ids(documents.select("doc_id", "text")).mapInPandas(each, "doc_id string, lang_pred string, score double, accepted boolean"))
 
 
 def held_out(parts: int, part: int):

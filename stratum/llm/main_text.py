@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.llm.tables import read_table, stored
+from stratum.llm.tables import read_table, stored, with_number_ids, with_text_ids
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = set("script style noscript template head title nav header footer aside form button select textarea option iframe svg canvas object dialog menu audio video".split())
@@ -202,7 +202,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 texts.append((path and text_under(page, widened(page, path, page_wide=False))) or text_under(page, best_path(page)[0]))
             yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts})
 
-    return known.join(winners, "host", "left").select("page_id", "url", "html", "path").mapInPandas(extract, "page_id long, url string, text string")
+    read = with_text_ids(known.join(winners, "host", "left").select("page_id", "url", "html", "path"), "page_id")
+    return with_number_ids(read.mapInPandas(extract, "page_id string, url string, text string"), "page_id")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

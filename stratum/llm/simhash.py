@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components, spanning_forest
-from stratum.llm.tables import read_table, stored
+from stratum.llm.tables import read_table, stored, with_number_ids, with_text_ids
 
 LOW_BITS = 0x5555555555555555
 EQUAL = 2  # groups of counts that a cell fixes
@@ -58,7 +58,7 @@ def fingerprints(documents: DataFrame, width: int) -> DataFrame:
         for b in batches:
             yield pd.DataFrame({"doc_id": b["doc_id"], "fingerprint": np.array([fingerprint(t, width) for t in b["text"]], np.int64)})
 
-    return documents.select("doc_id", "text").mapInPandas(each, "doc_id long, fingerprint long")
+    return with_number_ids(with_text_ids(documents.select("doc_id", "text")).mapInPandas(each, "doc_id string, fingerprint long"))
 
 
 def cell_links(cells: np.ndarray, prints: np.ndarray, codes: np.ndarray, max_bits: int, block: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_text_ids(df: DataFrame, name: str = "doc_id") -> DataFrame:
+    """``df`` with its ids as text, as pandas would round whole numbers in a column that also holds nulls."""
+    return df.withColumn(name, F.col(name).cast("string"))
+
+
+def with_number_ids(df: DataFrame, name: str = "doc_id") -> DataFrame:
+    return df.withColumn(name, F.col(name).cast("long"))
+
+
 def balanced_sample(labelled: DataFrame, label: str, rows: int, parts: int = 8) -> DataFrame:
     """At most ``rows`` rows of doc_id and ``label``, as many of each label as there are, always the same ones.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.language import held_out
-from stratum.llm.tables import balanced_sample, read_table
+from stratum.llm.tables import balanced_sample, read_table, with_number_ids, with_text_ids
 
 TOKENS = re.compile(r"\w+|\n")
 FEATURES = 1 << 18
@@ -35,6 +35,15 @@ def forms(word: str) -> list[str]:
     return [f"={word}", *(word[:n] for n in range(4, min(7, len(word)) + 1))]
 
 
+def lower_tokens(text: str) -> list[str]:
+    """The tokens of ``text`` in lower case, one for each match in ``text`` itself.
+
+    Lower-casing first is faster, but some letters become two characters, which can split a word.
+    """
+    lower = text.lower()
+    return TOKENS.findall(lower) if len(lower) == len(text) else [w.lower() for w in TOKENS.findall(text)]
+
+
 def hashed(word: str) -> list[int]:
     return [crc32(f.encode("utf-8", "surrogatepass")) % FEATURES for f in forms(word)]
 
@@ -118,18 +127,23 @@ def without_copies(lines: list[list[str]], width: int = 5, marks: int = 8) -> li
     return first
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, window: int = 24, seed: int = 0) -> ToxicityModel:
-    """Train the chain on windows of labelled words, then fit the document score on all texts."""
+def train(texts: list[str], toxic: np.ndarray, rounds: int = 60, window: int = 24, hits: int = 20, others: int = 4, seed: int = 0) -> ToxicityModel:
+    """Train the chain on windows of labelled words, then fit the document score on all texts.
+
+    Each text gives up to ``hits`` windows around its toxic words and ``others`` anywhere, drawn from all of it.
+    """
     rng = np.random.default_rng(seed)
-    lines = [TOKENS.findall(t.lower()) for t in texts]
+    lines = [lower_tokens(t) for t in texts]
     first = without_copies(lines)
     texts, lines, toxic = [texts[i] for i in first], [lines[i] for i in first], toxic[first]
     bad = toxic_words([set(x) - {"\n"} for x in lines], toxic)
     known: dict[str, int] = {}
     rows, marks = [], []
     for words, t in zip(lines, toxic):
-        hits = [i for i, w in enumerate(words) if w in bad] if t else []
-        for i in [*hits[:20], *rng.integers(0, max(len(words), 1), 4)]:
+        found = [i for i, w in enumerate(words) if w in bad] if t else []
+        if len(found) > hits:
+            found = rng.choice(found, hits, replace=False)
+        for i in [*found, *rng.integers(0, max(len(words), 1), others)]:
             part = [w for w in words[max(0, i - int(rng.integers(window))) :][:window] if w != "\n"]
             if len(part) > 1:
                 rows.append([known.setdefault(w, len(known)) for w in part])
@@ -190,7 +204,7 @@ def toxic_weight(texts: list[str], evidence: Evidence) -> tuple[np.ndarray, dict
     Words that are probably toxic add up; without any, the likeliest one counts a little.  So the many near-zero
     probabilities of a long clean text don't add up.
     """
-    tokens = [TOKENS.findall(t.lower()) for t in texts]
+    tokens = [lower_tokens(t) for t in texts]
     sizes = np.array([len(t) for t in tokens], int)
     first = np.r_[0, sizes.cumsum()]
     values = np.fromiter(map(evidence.__getitem__, chain.from_iterable(tokens)), float, first[-1])
@@ -245,7 +259,7 @@ def toxic_spans(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
                 yield pd.DataFrame({"doc_id": b["doc_id"].iloc[at:upto].to_numpy(), "score": m.score(n) if m else np.zeros(len(part)), "spans": [spans(t, found[i]) if i in found else [] for i, t in enumerate(part)]})
                 at = upto
 
-    return documents.select("doc_id", "text").mapInPandas(each, "doc_id long, score double, spans array<struct<start: int, end: int>>")
+    return with_number_ids(with_text_ids(documents.select("doc_id", "text")).mapInPandas(each, "doc_id string, score double, spans array<struct<start: int, end: int>>"))
 
 
 def document_toxicity(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.llm.tables import read_table
+from stratum.llm.tables import read_table, with_number_ids, with_text_ids
 
 #: How texts are split before matching: contractions, words, numbers and symbols with one leading space, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -96,7 +96,7 @@ def token_counts(documents: DataFrame, vocabulary: list[bytes]) -> DataFrame:
                 out.append((words, tokens))
             yield pd.DataFrame({"doc_id": b["doc_id"], "n_words": [w for w, _ in out], "n_tokens": [t for _, t in out]})
 
-    return documents.select("doc_id", "text").mapInPandas(each, "doc_id long, n_words long, n_tokens long")
+    return with_number_ids(with_text_ids(documents.select("doc_id", "text")).mapInPandas(each, "doc_id string, n_words long, n_tokens long"))
 
 
 def document_token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

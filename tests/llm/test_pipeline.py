@@ -34,3 +34,12 @@ def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark, data_dir
     assert texts(own) == texts(docs.distinct())
     kept = corpus_pipeline.known_language(spark, docs, root)
     assert kept.count() == kept.select("doc_id").distinct().count() and kept.where(kept.doc_id >= 1 << 62).count() > 0
+
+
+def test_stages_take_extra_columns_with_names_used_inside(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    docs = table.selectExpr("*", *[f"'kept' AS {c}" for c in ("_row", "_keeps", "_doc_id", "_text")])
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.new_text):
+        out = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert out.columns == docs.columns
+        assert {tuple(r) for r in out.select("_row", "_keeps", "_doc_id", "_text").distinct().collect()} == {("kept",) * 4}

@@ -51,3 +51,12 @@ def test_without_labels_or_rows(spark, no_documents, odd_documents):
     assert toxicity.fit_toxicity(odd_documents, none) is None
     assert {r.score for r in toxicity.toxic_spans(odd_documents, None).collect()} == {0.0}
     assert toxicity.toxic_spans(no_documents, None).count() == 0
+
+
+def test_spans_stay_in_place_after_letters_that_grow_in_lower_case(spark):
+    docs = spark.createDataFrame(list(enumerate(labelled(1, 500))), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(500)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    text = "\u0130stanbul \u0130zmir tamo zorgak remo"  # made up
+    [row] = toxicity.toxic_spans(spark.createDataFrame([(1, text)], docs.schema), model).collect()
+    assert [text[s.start : s.end] for s in row.spans] == ["zorgak"]
