@@ -15,10 +15,12 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,61 +28,84 @@ from stratum.llm.tables import read_table, stored
 
 #: A term: any run of letters A to Z and of characters beyond ASCII.
 TERM = re.compile("[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
 UNIT = 1_000_000_000
+RUN = "lang string, term string, docs long, sources array<string>, counts array<long>"
 
 
 def postings(documents: DataFrame, block_terms: int = 500_000) -> DataFrame:
-    """lang, term, source, n (occurrences) and docs (documents that hold the term), one row per block and term."""
-
-    def spill(uses: dict, held: dict) -> pd.DataFrame:
-        """The block sorted by term; a term's documents are told with one of its sources."""
-        rows = [(lang, term, source, n, held[lang].pop(term, 0)) for (lang, source), terms in uses.items() for term, n in terms.items()]
-        return pd.DataFrame(sorted(rows), columns=["lang", "term", "source", "n", "docs"])
-
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        uses, held, size = defaultdict(Counter), defaultdict(Counter), 0
+    """lang, term, docs (documents that hold the term) and the sources that use it with their counts, one row per block and term."""
+
+    def spill(uses: dict, held: dict) -> Iterator[pa.RecordBatch]:
+        """The block sorted by term."""
+        for lang, sources in uses.items():
+            terms = sorted(held[lang])
+            place = dict(zip(terms, range(len(terms))))
+            at = np.fromiter(chain.from_iterable(map(place.__getitem__, c) for c in sources.values()), np.int64)
+            n = np.fromiter(chain.from_iterable(c.values() for c in sources.values()), np.int64, len(at))
+            who = np.repeat(np.arange(len(sources)), [len(c) for c in sources.values()])
+            docs = np.fromiter(map(held[lang].__getitem__, terms), np.int64, len(terms))
+            yield run_of(pa.repeat(lang, len(terms)), pa.array(terms, pa.string()), docs, at, pa.array(list(sources), pa.string()), who, n)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses, held, size = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter), 0
         for b in batches:
-            for text, lang, source in zip(b["text"], b["lang"], b["source"]):
-                found, own = TERM.findall(text.translate(ASCII_LOWER) if not text.isascii() else text.lower()), uses[lang, source]
+            for text, lang, source in zip(*(b[c].to_pylist() for c in ("text", "lang", "source"))):
+                found, own = TERM.findall(text.encode().lower().decode()), uses[lang][source]  # bytes: only A-Z change
                 size -= len(own)
                 own.update(found)
                 size += len(own)
                 held[lang].update(set(found))
                 if size >= block_terms:
-                    yield spill(uses, held)
-                    uses, held, size = defaultdict(Counter), defaultdict(Counter), 0
-        if size:
-            yield spill(uses, held)
+                    yield from spill(uses, held)
+                    uses.clear()
+                    held.clear()
+                    size = 0
+        yield from spill(uses, held)
 
     filled = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    return filled.mapInPandas(each, "lang string, term string, source string, n long, docs long")
+    return filled.mapInArrow(each, RUN)
+
+
+def run_of(lang: pa.Array, term: pa.Array, docs: np.ndarray, at: np.ndarray, names: pa.Array, who: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``RUN`` from uses in any order: source ``names[who]`` uses the term of row ``at`` ``n`` times."""
+    order = np.argsort(at, kind="stable")
+    ends = pa.array(np.append(0, np.bincount(at, minlength=len(term)).cumsum()), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, values) for values in (names.take(pa.array(who[order])), pa.array(n[order]))]
+    return pa.RecordBatch.from_arrays([lang, term, pa.array(docs), *lists], ["lang", "term", "docs", "sources", "counts"])
+
+
+def added_up(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per term of ``runs``, which are sorted by language and term."""
+    lang, term = runs["lang"], runs["term"]
+    new = pc.or_(pc.not_equal(lang[1:], lang[:-1]), pc.not_equal(term[1:], term[:-1])).to_numpy(zero_copy_only=False)
+    first = np.flatnonzero(np.append(True, new))
+    group = np.append(0, new.cumsum())
+    names = pc.list_flatten(runs["sources"]).dictionary_encode()
+    width = max(1, len(names.dictionary))
+    use = group[pc.list_parent_indices(runs["sources"]).to_numpy()] * width + names.indices.to_numpy()
+    uses, place = np.unique(use, return_inverse=True)
+    n = np.zeros(len(uses), np.int64)
+    np.add.at(n, place, pc.list_flatten(runs["counts"]).to_numpy())
+    docs = np.add.reduceat(runs["docs"].to_numpy(), first)
+    return run_of(lang.take(pa.array(first)), term.take(pa.array(first)), docs, uses // width, names.dictionary, uses % width, n)
 
 
 def frequencies(runs: DataFrame, least_documents: int) -> DataFrame:
     """One row per kept term of a language: the sources that use it and how often, merged from sorted runs."""
 
-    def rows(batches: Iterator[pd.DataFrame]):
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # the term that may go on in the next batch
         for b in batches:
-            yield from b[["lang", "term", "source", "n", "docs"]].itertuples(index=False, name=None)
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[tuple] = []
-        for (lang, term), same in groupby(rows(batches), key=lambda r: r[:2]):
-            counts: Counter = Counter()
-            documents = 0
-            for _, _, source, n, docs in same:
-                counts[source] += n
-                documents += docs
-            if documents >= least_documents:
-                out.append((lang, term, list(counts), list(counts.values())))
-            if len(out) >= 20_000:
-                yield pd.DataFrame(out, columns=["lang", "term", "sources", "counts"])
-                out = []
-        yield pd.DataFrame(out, columns=["lang", "term", "sources", "counts"])
+            if not len(b):
+                continue
+            terms = added_up(b if last is None else pa.concat_batches([last, b.cast(last.schema)]))
+            yield terms[:-1]
+            last = terms[-1:]
+        if last is not None:
+            yield last
 
     merged = runs.repartition("lang", "term").sortWithinPartitions("lang", "term")
-    return merged.mapInPandas(merge, "lang string, term string, sources array<string>, counts array<long>")
+    return merged.mapInArrow(merge, RUN).where(F.col("docs") >= least_documents).drop("docs")
 
 
 def share(count, total, terms):
@@ -113,13 +138,12 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, top_terms:
     each = each.select("lang", "term", F.col("use.sources").alias("source"), F.col("use.counts").alias("n"))
     groups = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     kept = {r["lang"]: r["v"] for r in terms.groupBy("lang").agg(F.count("*").alias("v")).collect()}
-    used = {(r["lang"], r["source"]): r["n"] for r in each.groupBy("lang", "source").agg(F.sum("n").alias("n")).collect()}
-    about: dict[str, dict[str, int]] = {}
-    for lang, source in sorted(map(tuple, groups.collect())):
-        about.setdefault(lang, {})[source] = used.get((lang, source), 0)
     histogram: dict[tuple[str, str], list] = {}  # (how often, how many terms) of each group
     for r in each.groupBy("lang", "source", "n").agg(F.count("*").alias("terms")).collect():
         histogram.setdefault((r["lang"], r["source"]), []).append((r["n"], r["terms"]))
+    about: dict[str, dict[str, int]] = {}
+    for lang, source in sorted(map(tuple, groups.collect())):
+        about.setdefault(lang, {})[source] = sum(n * t for n, t in histogram.get((lang, source), ()))
     shared = spark.sparkContext.broadcast((kept, about, histogram))
 
     def pairs_alone(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,21 +173,20 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, top_terms:
             for lang, rows in b.groupby("lang", sort=False):
                 n, v, width = totals[lang], kept[lang], len(totals[lang])
                 sums: dict[int, int] = {}
-                who = [np.array([place[lang][s] for s in sources]) for sources in rows["sources"]]
+                who = np.fromiter(map(place[lang].__getitem__, chain.from_iterable(rows["sources"])), np.int64)
+                share_used, share_unused = share(np.concatenate(rows["counts"].tolist()), n[who], v), share(0, n, v)
+                size = rows["sources"].map(len).to_numpy()
+                start, pairs = size.cumsum() - size, (size**2).cumsum()
                 at = 0
-                while at < len(who):  # about four million pairs at a time
-                    upto, size = at, 0
-                    while upto < len(who) and (upto == at or size + len(who[upto]) ** 2 <= 1 << 22):
-                        size += len(who[upto]) ** 2
-                        upto += 1
-                    g = np.concatenate([np.repeat(w, len(w)) for w in who[at:upto]])
-                    h = np.concatenate([np.tile(w, len(w)) for w in who[at:upto]])
-                    counts = rows["counts"].iloc[at:upto]
-                    c = np.concatenate([np.repeat(np.asarray(x, np.int64), len(x)) for x in counts])
-                    d = np.concatenate([np.tile(np.asarray(x, np.int64), len(x)) for x in counts])
-                    apart = g != h
-                    g, h, c, d = g[apart], h[apart], c[apart], d[apart]
-                    p, q, p0, q0 = share(c, n[g], v), share(d, n[h], v), share(0, n[g], v), share(0, n[h], v)
+                while at < len(size):  # about four million pairs at a time
+                    upto = max(at + 1, int(np.searchsorted(pairs, (pairs[at - 1] if at else 0) + (1 << 22), "right")))
+                    partners = np.repeat(size[at:upto], size[at:upto])
+                    one = np.repeat(start[at] + np.arange(len(partners)), partners)
+                    other = np.arange(len(one)) - np.repeat(partners.cumsum() - partners, partners) + np.repeat(np.repeat(start[at:upto], size[at:upto]), partners)
+                    apart = who[one] != who[other]
+                    one, other = one[apart], other[apart]
+                    g, h = who[one], who[other]
+                    p, q, p0, q0 = share_used[one], share_used[other], share_unused[g], share_unused[h]
                     change = excess(p, q) - excess(p, q0) - excess(p0, q) + excess(p0, q0)
                     codes, inverse = np.unique(g * width + h, return_inverse=True)
                     total = np.zeros(len(codes), np.int64)

@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from stratum.llm.source_divergence import source_divergence
+from stratum.llm.source_divergence import frequencies, postings, source_divergence
 
 ROWS = "doc_id long, text string, lang string, source string, term string, n int"
 
@@ -44,5 +44,21 @@ def test_divergence_equals_a_plain_count(spark):
     assert {tuple(r) for r in got} == by_hand(rows, 3, 4) and len(got) == len({tuple(r) for r in got})
 
 
+def test_terms_spread_over_blocks_and_batches(spark):
+    rng = random.Random(9)
+    rows = [(" ".join(rng.choices("abcdefgh", k=12)), rng.choice(["en", "de"]), rng.choice("xyz")) for _ in range(60)]
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "3")
+    try:
+        found = frequencies(postings(spark.createDataFrame(rows, "text string, lang string, source string"), block_terms=5), 20).collect()
+    finally:
+        spark.conf.set(batch, before)
+    uses = Counter((lang, t, source) for text, lang, source in rows for t in text.split())
+    held = Counter((lang, t) for text, lang, _ in rows for t in set(text.split()))
+    assert {(r["lang"], r["term"], s): n for r in found for s, n in zip(r["sources"], r["counts"])} == {u: n for u, n in uses.items() if held[u[:2]] >= 20}
+    assert len(found) == sum(n >= 20 for n in held.values())
+
+
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], ROWS)).count() == 0
