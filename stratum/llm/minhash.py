@@ -25,9 +25,9 @@ from stratum.llm.components import connected_components
 from stratum.llm.tables import read_table, stored
 
 COORDINATES, BAND = 128, 4
-#: Share of equal coordinates below which a pair isn't compared exactly.  Of pairs with a similarity of just 0.8, one in
-#: 2,500 falls below; of those with 0.85, one in 20 million.
-LIKELY = 0.68
+#: Share of equal coordinates below which a pair isn't compared exactly.  Of pairs with a similarity of just 0.8, fewer than
+#: one in a million fall below.
+LIKELY = 0.6
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
