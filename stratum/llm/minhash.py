@@ -99,7 +99,8 @@ def texts_of(rows: DataFrame, asked: DataFrame) -> DataFrame:
     bits = asked.groupBy(F.expr(f"{slot} div 32768").alias("block")).agg(F.expr(f"bitmap_construct_agg({slot} % 32768)").alias("bits"))
     hit = F.expr(f"getbit(cast(conv(hex(substring(bits, cast({slot} % 32768 div 8 as int) + 1, 1)), 16, 10) as int), cast({slot} % 8 as int)) = 1")
     likely = rows.select("node", "text", F.expr(f"{slot} div 32768").alias("block")).join(F.broadcast(bits), "block").where(hit)
-    return likely.select("node", "text").join(asked, "node", "left_semi").dropDuplicates(["node"])
+    # A semi join would be moved ahead of the bitmap, and every text sent.
+    return likely.select("node", "text").join(asked, "node").dropDuplicates(["node"])
 
 
 def confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int, at_once: int = 500) -> DataFrame:
@@ -133,36 +134,60 @@ def confirmed(pairs: DataFrame, rows: DataFrame, width: int, percent: int, at_on
     return sorted_rows.withColumn("b", F.col("b").cast("string")).mapInPandas(compare, "a long, b long")
 
 
+def likely_partners(k: int, prints: np.ndarray, group: np.ndarray, size: np.ndarray, percent: int, place: int) -> np.ndarray:
+    """Positions after ``k`` in a cell that lie in other groups and have a close signature, closest first."""
+    after = slice(k + 1, None)
+    fits = 100 * np.minimum(size[after], size[k]) >= percent * np.maximum(size[after], size[k])
+    rest = k + 1 + np.flatnonzero((group[after] != group[k]) & fits)
+    same = prints[rest] == prints[k]
+    here = same.reshape(len(rest), COORDINATES // BAND, BAND).all(axis=2).argmax(axis=1) == place  # other shared bands leave the pair to their first
+    rest, equal = rest[here], same[here].sum(axis=1)
+    return rest[np.argsort(-equal)][: (equal >= LIKELY * COORDINATES).sum()]
+
+
+def cells_of(task: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """The cells of a task with their signatures; many cells are small, so a task gets a number of them."""
+    task = task.sort_values("cell")
+    cell = task["cell"].to_numpy()
+    edges = np.r_[0, 1 + np.flatnonzero(cell[1:] != cell[:-1]), len(cell)]
+    prints = np.frombuffer(b"".join(task["short"]), "<u2").reshape(len(task), COORDINATES)
+    for lo, hi in zip(edges, edges[1:]):
+        yield task.iloc[lo:hi], prints[lo:hi]
+
+
 def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width: int, percent: int, cell_rows: int = 1_000, task_rows: int = 5_000) -> DataFrame:
     """Links (a, b) between texts of one band that lie in different groups, enough to join these groups.
 
     ``bands`` holds band, its place in the signature, node and label (the group so far).  A band of more than ``cell_rows`` texts is dealt into parts, and each pair of
-    its parts is a cell of its own.  In a cell, pairs with close signatures are compared by their full sets, unless
-    links found before already join their groups.
+    its parts is a cell of its own.  A first pass over signatures leaves out texts without a likely partner in their cell, so that few texts
+    are sent.  Then pairs with close signatures are compared by their full sets, unless links found before already join their groups.
     """
     mixed = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo <> hi")
     parts = F.ceil(F.col("n") / cell_rows).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     cells = F.explode(F.transform(F.sequence(F.lit(0), parts - 1), lambda p: F.xxhash64("band", F.least(own, p), F.greatest(own, p))))
     dealt = stored(bands.join(mixed, "band").select("node", "label", "place", cells.alias("cell")), "mixed-cells")
-    texts = texts_of(rows, dealt.select("node").distinct())
-    about = texts.join(nodes.select("node", "short", "n_shingles"), "node")
-
     tasks = max(1, dealt.count() // task_rows)
 
+    def with_partner(task: pd.DataFrame) -> pd.DataFrame:
+        kept = []
+        for cell, prints in cells_of(task):
+            group, size, place = cell["label"].to_numpy(), cell["n_shingles"].to_numpy(), cell["place"].iloc[0]
+            likely = np.zeros(len(cell), bool)
+            for k in range(len(cell) - 1):
+                partners = likely_partners(k, prints, group, size, percent, place)
+                likely[partners] = True
+                likely[k] |= len(partners) > 0
+            kept.append(cell[likely])
+        return pd.concat(kept)
+
     def links(task: pd.DataFrame) -> pd.DataFrame:
-        """Many cells are small, so a task gets a number of them."""
-        task = task.sort_values("cell")
-        cell = task["cell"].to_numpy()
-        edges = np.r_[0, 1 + np.flatnonzero(cell[1:] != cell[:-1]), len(cell)]
-        prints = np.frombuffer(b"".join(task["short"]), "<u2").reshape(len(task), COORDINATES)
-        columns = [task[c].to_numpy() for c in ("node", "label", "n_shingles", "text")]
-        found = [pair for lo, hi in zip(edges, edges[1:]) for pair in cell_links(prints[lo:hi], *(c[lo:hi] for c in columns), place=task["place"].iloc[lo])]
+        found = [pair for cell, prints in cells_of(task) for pair in cell_links(cell, prints)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    def cell_links(prints: np.ndarray, node: np.ndarray, label: np.ndarray, size: np.ndarray, text: np.ndarray, place: int) -> list[tuple[int, int]]:
-        group, found = label.copy(), []
-        sets: dict[int, frozenset] = {}
+    def cell_links(cell: pd.DataFrame, prints: np.ndarray) -> list[tuple[int, int]]:
+        node, group, size, text = (cell[c].to_numpy(copy=True) for c in ("node", "label", "n_shingles", "text"))
+        found, sets = [], {}
 
         def shingles(k: int) -> frozenset:
             if k not in sets:
@@ -170,13 +195,7 @@ def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width:
             return sets[k]
 
         for k in range(len(node) - 1):
-            after = slice(k + 1, None)
-            fits = 100 * np.minimum(size[after], size[k]) >= percent * np.maximum(size[after], size[k])
-            rest = k + 1 + np.flatnonzero((group[after] != group[k]) & fits)
-            same = prints[rest] == prints[k]
-            here = same.reshape(len(rest), COORDINATES // BAND, BAND).all(axis=2).argmax(axis=1) == place  # other shared bands leave the pair to their first
-            rest, equal = rest[here], same[here].sum(axis=1)
-            for j in rest[np.argsort(-equal)][: (equal >= LIKELY * COORDINATES).sum()].tolist():
+            for j in likely_partners(k, prints, group, size, percent, cell["place"].iloc[0]).tolist():
                 if group[j] != group[k]:
                     common = len(shingles(k) & shingles(j))
                     if 100 * common >= percent * (size[k] + size[j] - common):
@@ -184,8 +203,10 @@ def straggler_links(bands: DataFrame, nodes: DataFrame, rows: DataFrame, width:
                         group[group == group[j]] = group[k]
         return found
 
-    dealt = dealt.withColumn("task", F.pmod("cell", F.lit(tasks)))
-    return dealt.join(about, "node").groupBy("task").applyInPandas(links, "a long, b long")
+    signed = dealt.withColumn("task", F.pmod("cell", F.lit(tasks))).join(nodes.select("node", "short", "n_shingles"), "node")
+    likely = stored(signed.groupBy("task").applyInPandas(with_partner, signed.schema), "likely-cells")
+    texts = texts_of(rows, likely.select("node").distinct())
+    return likely.join(texts, "node").groupBy("task").applyInPandas(links, "a long, b long")
 
 
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
