@@ -7,21 +7,19 @@ so that readers who started on it can finish, and is then deleted.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.feeds import FEEDS, LOADED_AT
-from stratum.plans.gold import Layers, gold_tables
+from stratum.feeds import FEEDS
+from stratum.plans.gold import Layers, category_rows, city_rows, fact_events, group_event_measures, member_activity, topic_rows
 from stratum.plans.publish import publish_snapshot, version_name
-from stratum.plans.silver import apply_batches
-from stratum.session import scratch_path, stored
-from stratum.sources.raw import read_feed
+from stratum.session import at_once, scratch_path, stored
+from stratum.storage.current_state import CurrentState, batch_slots, landed_at
+from stratum.storage.event_totals import MEASURED
 
 #: Marts that every run rebuilds as a whole.
 REBUILT_MARTS = ("city_stats", "category_summary", "topic_trends", "member_activity")
-SLOT = "15 minutes"
 
 
 class MartPublisher:
@@ -63,15 +61,18 @@ class MartPublisher:
         return self.spark.createDataFrame(rows, "table_name string, published_at timestamp_ntz, is_current boolean, rows long")
 
 
-def load_slots(spark: SparkSession, root: str) -> list[datetime]:
-    """Start of every 15-minute slot in which any feed has rows, in order."""
-    times = [read_feed(spark, root, n).select(LOADED_AT).distinct() for n in FEEDS]
-    slot = slot_start().alias("slot")
-    return sorted(r["slot"] for r in reduce(DataFrame.union, times).select(slot).distinct().collect())
-
-
-def slot_start():
-    return F.window(F.col(LOADED_AT), SLOT).start.cast("timestamp_ntz")
+def rebuilt_marts(L: Layers) -> dict[str, DataFrame]:
+    """The marts over one set of layers, from the few event columns that they sum up."""
+    nothing = F.lit(False)  # these columns of the fact need neither groups nor venues
+    fact = fact_events(L.silver("events"), L.silver("groups").where(nothing), L.silver("venues").where(nothing), L.run_time)
+    events = stored(fact.select("event_id", "group_id", "venue_id", *MEASURED), "measured-events")
+    measures, groups = stored(group_event_measures(events), "group-measures"), L.silver("groups")
+    return {
+        "city_stats": city_rows(L.silver("cities"), groups, measures, events, L.run_time),
+        "category_summary": category_rows(L.silver("categories"), groups, measures, L.run_time),
+        "topic_trends": topic_rows(L.silver("topics"), L.silver("groups_topics"), groups, measures, L.silver("members_topics"), L.run_time),
+        "member_activity": member_activity(L.silver("members"), L.silver("members_topics"), L.as_of, L.run_time),
+    }
 
 
 def publish_marts_by_slot(spark: SparkSession, root: str, grace_minutes: int = 0, publish_root: str | None = None) -> DataFrame:
@@ -81,13 +82,11 @@ def publish_marts_by_slot(spark: SparkSession, root: str, grace_minutes: int = 0
     Without ``publish_root`` a fresh folder under the session's checkpoint folder is used.
     """
     publisher = MartPublisher(spark, publish_root or scratch_path(spark, "published"), timedelta(minutes=grace_minutes))
-    states: dict[str, DataFrame] = {}
-    for slot in load_slots(spark, root):
-        for name, f in FEEDS.items():
-            landed = read_feed(spark, root, name).where(slot_start() == F.lit(slot))
-            if name not in states or not landed.isEmpty():
-                states[name] = stored(apply_batches(landed, f, stored=states.get(name)), f"current-{name}")
-        tables = gold_tables(Layers(spark, root, run_time=f"{slot:%Y-%m-%d %H:%M:%S}", states=states))
+    state = CurrentState(spark, scratch_path(spark, "current-state"))
+    for slot, times in batch_slots(spark, root):
+        at_once({n: lambda n=n, ts=ts: [state.merge_batch(n, landed_at(spark, root, n, t), t.isoformat()) for t in ts]
+                 for n, ts in times.items()})
+        tables = rebuilt_marts(Layers(spark, root, run_time=f"{slot:%Y-%m-%d %H:%M:%S}", states={n: state.read(n) for n in FEEDS}))
         for name in REBUILT_MARTS:
             publisher.publish(name, tables[name], slot)
         publisher.clean_up(slot)
